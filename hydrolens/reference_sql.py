@@ -1,0 +1,8 @@
+"""Reference SQL (DuckDB dialect) stating what some queries return, over views named after the
+raw tables. Used by the tests to check the Spark plans against an independent formulation."""
+
+from __future__ import annotations
+
+
+def all_sql() -> dict[str, str]:
+    return {}
