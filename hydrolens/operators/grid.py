@@ -18,7 +18,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hydrolens.functions import geometry as geo
 from hydrolens.operators.aoi import usable_aois
 from hydrolens.sources.tables import GridSpec
 
@@ -27,29 +26,30 @@ MIN_WEIGHT = 1e-10
 
 
 def _ring_edges(aois: DataFrame) -> DataFrame:
-    """One row per polygon edge, oriented so that summing contributions gives positive area for
-    outer rings and negative for holes (``sgn``), with the AOI's bottom y."""
-    b = geo.bounds()
+    """One row per non-vertical polygon edge, with ``sgn`` fixing orientation so contributions
+    add for outer rings and subtract for holes. The ring's signed area is computed once per
+    ring (bound with a one-element transform) and carried on each edge."""
     rings = (
         aois.filter(F.col("geom_type") != "Point")
-        .select("aoi_id", b.miny.alias("aoi_miny"), F.posexplode("polygons").alias("part", "poly"))
-        .select("aoi_id", "aoi_miny", F.posexplode("poly").alias("k", "ring"))
+        .select("aoi_id", F.explode("polygons").alias("poly"))
+        .select("aoi_id", F.posexplode("poly").alias("k", "ring"))
     )
     n = "size(ring)"
-    twice_area = F.expr(
+    twice_area = (
         f"aggregate(sequence(0, {n} - 1), 0D, (acc, i) -> acc + "
         f"(ring[i].x - ring[0].x) * (ring[(i + 1) % {n}].y - ring[0].y) - "
         f"(ring[(i + 1) % {n}].x - ring[0].x) * (ring[i].y - ring[0].y))"
     )
-    sgn = F.signum(twice_area) * F.when(F.col("k") == 0, 1.0).otherwise(-1.0)
-    edges = F.expr(
+    edges = (
         f"transform(sequence(0, {n} - 1), i -> named_struct("
-        f"'x1', ring[i].x, 'y1', ring[i].y, 'x2', ring[(i + 1) % {n}].x, 'y2', ring[(i + 1) % {n}].y))"
+        f"'x1', ring[i].x, 'y1', ring[i].y, 'x2', ring[(i + 1) % {n}].x, 'y2', ring[(i + 1) % {n}].y, "
+        f"'sgn', signum(a2) * (CASE WHEN k = 0 THEN 1D ELSE -1D END)))"
     )
+    per_ring = F.expr(f"element_at(transform(array({twice_area}), a2 -> {edges}), 1)")
     return (
-        rings.select("aoi_id", "aoi_miny", sgn.alias("sgn"), F.explode(edges).alias("e"))
-        .filter((F.col("sgn") != 0) & (F.col("e.x1") != F.col("e.x2")))
-        .select("aoi_id", "aoi_miny", "sgn", "e.x1", "e.y1", "e.x2", "e.y2")
+        rings.select("aoi_id", F.explode(per_ring).alias("e"))
+        .select("aoi_id", "e.x1", "e.y1", "e.x2", "e.y2", "e.sgn")
+        .filter((F.col("sgn") != 0) & (F.col("x1") != F.col("x2")))
     )
 
 
@@ -69,12 +69,18 @@ def cell_weights(aois: DataFrame, grid: GridSpec) -> DataFrame:
 
     Planar degrees; MultiPolygon parts add; a Point gives weight 1 to the cell holding it.
     Only cells with positive coverage are returned.
+
+    Each clipped edge emits its partial contributions (rows it crosses) and one carry just
+    below; after one shuffle on (aoi_id, ix), a running sum down the column gives the covered
+    area of those rows, and the rows between two of them (fully covered or empty) are filled
+    in with the running carry.
     """
     usable = usable_aois(aois)
     h = grid.dy
-    edges = _ring_edges(usable)
+    cell_area = grid.dx * grid.dy
     seg = (
-        edges.withColumn("ex_lo", F.least("x1", "x2"))
+        _ring_edges(usable)
+        .withColumn("ex_lo", F.least("x1", "x2"))
         .withColumn("ex_hi", F.greatest("x1", "x2"))
         .withColumn("ix", F.explode(F.sequence(grid.col_of(F.col("ex_lo")), grid.col_of(F.col("ex_hi")))))
         .withColumn("cx0", grid.cell_x0(F.col("ix")))
@@ -88,44 +94,42 @@ def cell_weights(aois: DataFrame, grid: GridSpec) -> DataFrame:
         .withColumn("w", (F.col("xb") - F.col("xa")) * F.signum(F.col("x2") - F.col("x1")) * F.col("sgn"))
         .withColumn("r_lo", grid.row_of(F.least("ya", "yb")))
         .withColumn("r_hi", grid.row_of(F.greatest("ya", "yb")))
-        .withColumn("r_min", grid.row_of(F.col("aoi_miny")))
-        .select("aoi_id", "ix", "w", "ya", "yb", "r_lo", "r_hi", "r_min")
     )
-    direct = seg.withColumn("iy", F.explode(F.sequence("r_lo", "r_hi"))).select(
+
+    def partial(r):
+        cy0 = F.lit(grid.y0) + r.cast("double") * F.lit(grid.dy)
+        d = -F.col("w") * _mean_clamped_height(F.col("ya") - cy0, F.col("yb") - cy0, h)
+        return F.struct(r.alias("iy"), d.alias("d"), F.lit(0.0).alias("c"))
+
+    contributions = F.concat(
+        F.transform(F.sequence("r_lo", "r_hi"), partial),
+        F.array(F.struct((F.col("r_lo") - 1).alias("iy"), F.lit(0.0).alias("d"), (-F.col("w") * h).alias("c"))),
+    )
+    sparse = (
+        seg.select("aoi_id", "ix", F.explode(contributions).alias("t"))
+        .select("aoi_id", "ix", "t.iy", "t.d", "t.c")
+        .repartition("aoi_id", "ix")
+        .groupBy("aoi_id", "ix", "iy")
+        .agg(F.sum("d").alias("d"), F.sum("c").alias("c"))
+    )
+    column = Window.partitionBy("aoi_id", "ix").orderBy(F.col("iy").desc())
+    carried = sparse.select(
         "aoi_id",
         "ix",
         "iy",
-        (
-            -F.col("w")
-            * _mean_clamped_height(
-                F.col("ya") - grid.cell_y0(F.col("iy")), F.col("yb") - grid.cell_y0(F.col("iy")), h
-            )
-        ).alias("d"),
-        F.lit(0.0).alias("c"),
+        "d",
+        F.sum("c").over(column.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("s"),
+        F.lead("iy").over(column).alias("next_iy"),
     )
-    carry = seg.filter(F.col("r_lo") - 1 >= F.col("r_min")).select(
-        "aoi_id", "ix", (F.col("r_lo") - 1).alias("iy"), F.lit(0.0).alias("d"), (-F.col("w") * h).alias("c")
-    )
-    spine = (
-        seg.groupBy("aoi_id", "ix")
-        .agg(F.min("r_min").alias("lo"), F.max("r_hi").alias("hi"))
-        .select("aoi_id", "ix", F.explode(F.sequence("lo", "hi")).alias("iy"), F.lit(0.0).alias("d"), F.lit(0.0).alias("c"))
-    )
-    column = Window.partitionBy("aoi_id", "ix").orderBy(F.col("iy").desc()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+    here = carried.select("aoi_id", "ix", "iy", ((F.col("d") + F.col("s")) / cell_area).alias("weight"))
+    gaps = carried.filter(F.col("next_iy").isNotNull() & (F.col("next_iy") < F.col("iy") - 1) & (F.col("s") / cell_area > MIN_WEIGHT)).select(
+        "aoi_id",
+        "ix",
+        F.explode(F.sequence(F.col("next_iy") + 1, F.col("iy") - 1)).alias("iy"),
+        (F.col("s") / cell_area).alias("weight"),
     )
     polys = (
-        direct.unionByName(carry)
-        .unionByName(spine)
-        .repartition("aoi_id", "ix")
-        .groupBy("aoi_id", "ix", "iy")
-        .agg(F.sum("d").alias("d"), F.sum("c").alias("c"))
-        .select(
-            "aoi_id",
-            "ix",
-            "iy",
-            ((F.col("d") + F.sum("c").over(column)) / F.lit(grid.dx * grid.dy)).alias("weight"),
-        )
+        here.unionByName(gaps)
         .filter(F.col("weight") > MIN_WEIGHT)
         .withColumn("weight", F.least(F.col("weight"), F.lit(1.0)))
     )

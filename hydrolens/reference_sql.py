@@ -1,8 +1,390 @@
-"""Reference SQL (DuckDB dialect) stating what some queries return, over views named after the
-raw tables. Used by the tests to check the Spark plans against an independent formulation."""
+"""Reference SQL (DuckDB dialect) stating what queries return, over views named after the raw
+tables (aois, grid_specs, rain, seasonal_forecast, scenes, pixels, event_posts).
+
+The SQL is written independently of the Spark plans: cell coverage is integrated per cell and
+edge by brute force rather than by the column sweep, windows and joins are spelled out, and
+every statistic is computed directly. Tests compare the Spark results with it.
+"""
 
 from __future__ import annotations
 
+# AOIs whose shape passes every check of the feature model.
+USABLE_AOIS = """
+usable AS (
+  SELECT aoi_id, labels, geom_type, polygons FROM aois
+  WHERE geom_type IN ('Polygon', 'MultiPolygon', 'Point')
+    AND polygons IS NOT NULL AND len(polygons) > 0
+    AND NOT list_bool_or([q IS NULL OR len(q) = 0 FOR q IN polygons])
+    AND (geom_type = 'Point'
+         OR NOT list_bool_or([list_bool_or([r IS NULL OR len(r) < 4 FOR r IN q]) FOR q IN polygons]))
+    AND (geom_type <> 'Point'
+         OR (len(polygons) = 1 AND len(polygons[1]) = 1 AND len(polygons[1][1]) = 1))
+)"""
+
+# AOIs eligible for the precipitation flow: usable and labelled exactly agricultural_area or basin.
+ELIGIBLE_AOIS = """
+eligible AS (
+  SELECT * FROM usable
+  WHERE coalesce(list_has_any(labels, ['agricultural_area', 'basin']), false)
+)"""
+
+AOI_BOUNDS = """
+bounds AS (
+  SELECT aoi_id,
+         list_min([p.x FOR p IN flatten(flatten(polygons))]) AS minx,
+         list_min([p.y FOR p IN flatten(flatten(polygons))]) AS miny,
+         list_max([p.x FOR p IN flatten(flatten(polygons))]) AS maxx,
+         list_max([p.y FOR p IN flatten(flatten(polygons))]) AS maxy
+  FROM usable
+)"""
+
+# Covered fraction of every cell of a grid by every usable AOI, by brute force: each cell of
+# the AOI's box is paired with each edge spanning its column, and the edge's share
+# -(xb - xa) * mean(clamp(y - cell_bottom, 0, dy)) is summed per cell.
+CELL_WEIGHTS = """
+grid_{g} AS (SELECT x0, y0, dx, dy FROM grid_specs WHERE cube = '{cube}'),
+parts_{g} AS (
+  SELECT aoi_id, unnest(polygons) AS poly, generate_subscripts(polygons, 1) AS part
+  FROM usable WHERE geom_type <> 'Point'
+),
+rings_{g} AS (
+  SELECT aoi_id, part, unnest(poly) AS ring, generate_subscripts(poly, 1) AS k FROM parts_{g}
+),
+edges_{g} AS (
+  SELECT aoi_id, part, k, i,
+         ring[i].x AS x1, ring[i].y AS y1,
+         ring[(i % len(ring)) + 1].x AS x2, ring[(i % len(ring)) + 1].y AS y2,
+         ring[1].x AS ox, ring[1].y AS oy
+  FROM (SELECT aoi_id, part, k, ring, unnest(generate_series(1, len(ring))) AS i FROM rings_{g})
+),
+oriented_{g} AS (
+  SELECT *, sign(sum((x1 - ox) * (y2 - oy) - (x2 - ox) * (y1 - oy)) OVER (PARTITION BY aoi_id, part, k))
+            * CASE WHEN k = 1 THEN 1 ELSE -1 END AS sgn
+  FROM edges_{g}
+),
+cols_{g} AS (
+  SELECT e.*, g.x0, g.y0, g.dx, g.dy,
+         CAST(floor((least(x1, x2) - g.x0) / g.dx) AS INTEGER) AS c_lo,
+         CAST(floor((greatest(x1, x2) - g.x0) / g.dx) AS INTEGER) AS c_hi
+  FROM oriented_{g} e, grid_{g} g WHERE e.x1 <> e.x2 AND e.sgn <> 0
+),
+boxrows_{g} AS (
+  SELECT b.aoi_id, unnest(generate_series(CAST(floor((b.miny - g.y0) / g.dy) AS INTEGER),
+                                   CAST(floor((b.maxy - g.y0) / g.dy) AS INTEGER))) AS iy
+  FROM bounds b, grid_{g} g
+),
+pieces_{g} AS (
+  SELECT c.aoi_id, c.ix, r.iy, c.dy, c.dx, c.w,
+         c.ya - (c.y0 + r.iy * c.dy) AS ua, c.yb - (c.y0 + r.iy * c.dy) AS ub
+  FROM (
+    SELECT aoi_id, ix, y0, dy, dx,
+           (xb - xa) * sign(x2 - x1) * sgn AS w,
+           y1 + (xa - x1) * (y2 - y1) / (x2 - x1) AS ya,
+           y1 + (xb - x1) * (y2 - y1) / (x2 - x1) AS yb
+    FROM (
+      SELECT *, greatest(least(x1, x2), x0 + ix * dx) AS xa, least(greatest(x1, x2), x0 + (ix + 1) * dx) AS xb
+      FROM (SELECT *, unnest(generate_series(c_lo, c_hi)) AS ix FROM cols_{g})
+    ) WHERE xb > xa
+  ) c JOIN boxrows_{g} r USING (aoi_id)
+),
+clamped_{g} AS (
+  SELECT aoi_id, ix, iy, dx, dy, w, least(ua, ub) AS lo, greatest(ua, ub) AS hi,
+         least(greatest(least(ua, ub), 0), dy) AS a, least(greatest(greatest(ua, ub), 0), dy) AS b
+  FROM pieces_{g}
+),
+weights_{g} AS (
+  SELECT aoi_id, ix, iy, least(sum(-w * CASE WHEN hi > lo
+                 THEN ((b - a) * (a + b) / 2 + dy * greatest(hi - greatest(lo, dy), 0)) / (hi - lo)
+                 ELSE a END) / any_value(dx * dy), 1.0) AS weight
+  FROM clamped_{g} GROUP BY aoi_id, ix, iy
+  HAVING sum(-w * CASE WHEN hi > lo
+                 THEN ((b - a) * (a + b) / 2 + dy * greatest(hi - greatest(lo, dy), 0)) / (hi - lo)
+                 ELSE a END) / any_value(dx * dy) > 1e-10
+  UNION ALL
+  SELECT u.aoi_id, CAST(floor((u.polygons[1][1][1].x - g.x0) / g.dx) AS INTEGER),
+         CAST(floor((u.polygons[1][1][1].y - g.y0) / g.dy) AS INTEGER), 1.0
+  FROM usable u, grid_{g} g WHERE u.geom_type = 'Point'
+)"""
+
+CLEAN_RAIN = """
+clean_rain AS (
+  SELECT DISTINCT date, ix, iy, CASE WHEN isnan(precip) THEN NULL ELSE precip END AS precip FROM rain
+)"""
+
+DAILY_RAIN = """
+daily AS (
+  SELECT w.aoi_id, r.date,
+         sum(w.weight * r.precip) / sum(CASE WHEN r.precip IS NOT NULL THEN w.weight END) AS precip
+  FROM clean_rain r JOIN weights_r w USING (ix, iy)
+  GROUP BY w.aoi_id, r.date
+)"""
+
+MONTHLY_RAIN = """
+monthly AS (
+  SELECT aoi_id, CAST(date_trunc('month', date) AS DATE) AS month_start, coalesce(sum(precip), 0) AS tp
+  FROM daily GROUP BY ALL
+)"""
+
+RAIN_BASELINE = """
+rain_bl AS (
+  SELECT aoi_id, CAST(month(month_start) AS INTEGER) AS month, avg(tp) AS mean, stddev_samp(tp) AS std,
+         quantile_cont(tp, 0.5) AS median, min(tp) AS min, max(tp) AS max
+  FROM monthly WHERE month_start BETWEEN DATE '1981-01-01' AND DATE '2019-12-31'
+  GROUP BY ALL
+)"""
+
+EARLY_RAIN = """
+early AS (
+  SELECT aoi_id, CAST(date_trunc('month', date) AS DATE) AS month_start, coalesce(sum(precip), 0) AS early_tp
+  FROM daily WHERE day(date) < 13 GROUP BY ALL
+)"""
+
+# The observed index with its two guards.
+BACKCAST = """
+backcast AS (
+  SELECT m.aoi_id, m.month_start, m.tp,
+         CASE WHEN z = 'Infinity'::DOUBLE AND m.tp > 0 THEN 999.0
+              WHEN z IS NULL AND m.tp = 0 THEN 0.0 ELSE z END AS spi
+  FROM (
+    SELECT m.*, CASE WHEN b.mean IS NULL OR b.std IS NULL THEN NULL
+                     WHEN b.std <> 0 THEN (m.tp - b.mean) / b.std
+                     WHEN m.tp > b.mean THEN 'Infinity'::DOUBLE
+                     WHEN m.tp < b.mean THEN '-Infinity'::DOUBLE END AS z
+    FROM monthly m JOIN eligible e USING (aoi_id)
+    LEFT JOIN rain_bl b ON b.aoi_id = m.aoi_id AND b.month = month(m.month_start)
+  ) m
+)"""
+
+FORECAST_CUMULATIVE = """
+cumulative AS (
+  SELECT w.aoi_id, f.issue_date, f.member, f.step_days,
+         sum(w.weight * f.tp) / sum(CASE WHEN f.tp IS NOT NULL THEN w.weight END) AS tp
+  FROM (SELECT issue_date, member, step_days, ix, iy, CASE WHEN isnan(tp) THEN NULL ELSE tp END AS tp
+        FROM seasonal_forecast) f
+  JOIN weights_f w USING (ix, iy)
+  GROUP BY ALL
+)"""
+
+FORECAST_INCREMENTS = """
+increments_all AS (
+  SELECT aoi_id, issue_date, member, step_days,
+         tp - coalesce(lag(tp) OVER (PARTITION BY aoi_id, issue_date, member ORDER BY step_days),
+                       CASE WHEN row_number() OVER (PARTITION BY aoi_id, issue_date, member ORDER BY step_days) = 1
+                            THEN 0.0 END) AS tp
+  FROM cumulative
+),
+member_flags AS (
+  SELECT aoi_id, issue_date, member, bool_or(tp IS NULL OR tp <> 0) AS keep, count(*) AS steps
+  FROM increments_all GROUP BY ALL
+),
+increments AS (
+  SELECT i.* FROM increments_all i JOIN member_flags m USING (aoi_id, issue_date, member) WHERE m.keep
+)"""
+
+ENSEMBLE = """
+ensemble AS (SELECT aoi_id, issue_date, step_days, avg(tp) AS tp FROM increments GROUP BY ALL)"""
+
+LEADS = """
+lead_all AS (
+  SELECT aoi_id, issue_date,
+         CAST(date_trunc('month', issue_date + to_days(12 + step_days)) AS DATE) AS valid_month,
+         coalesce(sum(tp), 0) AS tp
+  FROM ensemble GROUP BY ALL
+),
+leads AS (
+  SELECT * FROM (
+    SELECT aoi_id, issue_date, valid_month,
+           CAST(row_number() OVER (PARTITION BY aoi_id, issue_date ORDER BY valid_month) AS INTEGER) AS lead, tp
+    FROM lead_all
+  ) WHERE lead <= 7
+)"""
+
+FORECAST_BASELINE = """
+fc_bl AS (
+  SELECT aoi_id, CAST(month(issue_date) AS INTEGER) AS issue_month, lead,
+         avg(tp) AS mean, stddev_samp(tp) AS std, min(tp) AS min, max(tp) AS max
+  FROM leads WHERE issue_date BETWEEN DATE '1993-01-01' AND DATE '2019-12-31'
+  GROUP BY ALL
+)"""
+
+MIXED = """
+mixed AS (
+  SELECT aoi_id, issue_date,
+         CASE WHEN m = 'Infinity'::DOUBLE AND tp > 0 THEN 999.0
+              WHEN m IS NULL AND tp = 0 THEN 0.0 ELSE m END AS mixed_spi
+  FROM (
+    SELECT *, CASE WHEN isnan(coalesce(fz, 0) + coalesce(ez, 0)) THEN NULL
+                   ELSE (coalesce(fz, 0) + coalesce(ez, 0)) / 2 END AS m
+    FROM (
+      SELECT l.aoi_id, l.issue_date, l.tp,
+             CASE WHEN f.mean IS NULL OR f.std IS NULL THEN NULL
+                  WHEN f.std <> 0 THEN (l.tp - f.mean) / f.std
+                  WHEN l.tp > f.mean THEN 'Infinity'::DOUBLE
+                  WHEN l.tp < f.mean THEN '-Infinity'::DOUBLE END AS fz,
+             CASE WHEN r.mean IS NULL OR r.std IS NULL THEN NULL
+                  WHEN r.std * 13 / 30.5 <> 0 THEN (coalesce(e.early_tp, 0) - r.mean * 13 / 30.5) / (r.std * 13 / 30.5)
+                  WHEN coalesce(e.early_tp, 0) > r.mean * 13 / 30.5 THEN 'Infinity'::DOUBLE
+                  WHEN coalesce(e.early_tp, 0) < r.mean * 13 / 30.5 THEN '-Infinity'::DOUBLE END AS ez
+      FROM leads l
+      JOIN eligible el ON el.aoi_id = l.aoi_id
+      JOIN monthly mo ON mo.aoi_id = l.aoi_id AND mo.month_start = l.issue_date
+      LEFT JOIN fc_bl f ON f.aoi_id = l.aoi_id AND f.issue_month = month(l.issue_date) AND f.lead = 1
+      LEFT JOIN early e ON e.aoi_id = l.aoi_id AND e.month_start = l.valid_month
+      LEFT JOIN rain_bl r ON r.aoi_id = l.aoi_id AND r.month = month(l.issue_date)
+      WHERE l.lead = 1
+    )
+  )
+)"""
+
+
+def _with(*ctes: str) -> str:
+    return "WITH " + ",".join(ctes)
+
+
+def _weights(kind: str) -> str:
+    cube = "rain" if kind == "r" else "seasonal_forecast"
+    return CELL_WEIGHTS.format(g=kind, cube=cube)
+
+
+_RAIN_BASE = (USABLE_AOIS, AOI_BOUNDS, "{w_r}", CLEAN_RAIN, DAILY_RAIN, MONTHLY_RAIN)
+_FC_BASE = (USABLE_AOIS, AOI_BOUNDS, "{w_f}", FORECAST_CUMULATIVE)
+
+
+def _q(ctes: tuple[str, ...], select: str) -> str:
+    text = _with(*ctes) + "\n" + select
+    return text.replace("{w_r}", _weights("r")).replace("{w_f}", _weights("f"))
+
+
+SCENES_CLEAN = """
+scenes_clean AS (
+  SELECT DISTINCT ON (scene_id) scene_id, item_id, collection, platform, acquired_at,
+         CASE WHEN isnan(cloud_cover) THEN NULL ELSE cloud_cover END AS cloud_cover,
+         orbit_state, minx, miny, maxx, maxy, ingested_at
+  FROM scenes ORDER BY scene_id
+)"""
+
+MATCHES = """
+matches AS (
+  SELECT b.aoi_id, s.scene_id, s.collection, s.platform, s.acquired_at, s.cloud_cover, s.orbit_state
+  FROM bounds b JOIN scenes_clean s
+    ON s.minx <= b.maxx AND s.maxx >= b.minx AND s.miny <= b.maxy AND s.maxy >= b.miny
+)"""
+
+CLIPPED = """
+clipped AS (
+  SELECT DISTINCT m.aoi_id, p.scene_id, p.px, p.py, p.lon, p.lat, p.red, p.green, p.blue, p.nir,
+         p.swir16, p.vv, p.vh
+  FROM matches m JOIN bounds b USING (aoi_id) JOIN pixels p USING (scene_id)
+  WHERE p.lon >= b.minx AND p.lon < b.maxx AND p.lat >= b.miny AND p.lat < b.maxy
+)"""
+
+_IMG = (USABLE_AOIS, AOI_BOUNDS, SCENES_CLEAN, MATCHES)
+
 
 def all_sql() -> dict[str, str]:
-    return {}
+    """Query name to reference SQL."""
+    water = "coalesce((green - nir) / nullif(green + nir, 0) > 0, false)"
+    return {
+        "aoi_bounds": _with(USABLE_AOIS, AOI_BOUNDS) + "\nSELECT * FROM bounds",
+        "aoi_rain_cell_weights": _q((USABLE_AOIS, AOI_BOUNDS, "{w_r}"), "SELECT * FROM weights_r"),
+        "aoi_forecast_cell_weights": _q((USABLE_AOIS, AOI_BOUNDS, "{w_f}"), "SELECT * FROM weights_f"),
+        "aoi_daily_rain": _q(_RAIN_BASE, "SELECT * FROM daily"),
+        "aoi_monthly_rain": _q(_RAIN_BASE, "SELECT * FROM monthly"),
+        "aoi_rain_baseline": _q(_RAIN_BASE + (RAIN_BASELINE,), "SELECT * FROM rain_bl"),
+        "aoi_early_month_rain": _q(_RAIN_BASE + (EARLY_RAIN,), "SELECT * FROM early"),
+        "spi_backcast": _q(_RAIN_BASE + (ELIGIBLE_AOIS, RAIN_BASELINE, BACKCAST), "SELECT * FROM backcast"),
+        "rain_completeness": _q(
+            _RAIN_BASE,
+            """SELECT w.aoi_id, n.n_days, n.n_days - coalesce(h.have, 0) AS missing_days,
+                      (n.n_days - coalesce(h.have, 0)) / n.n_days AS missing_fraction
+               FROM (SELECT DISTINCT aoi_id FROM weights_r) w
+               CROSS JOIN (SELECT count(DISTINCT date) AS n_days FROM rain) n
+               LEFT JOIN (SELECT aoi_id, count(precip) AS have FROM daily GROUP BY ALL) h USING (aoi_id)""",
+        ),
+        "drought_spells": _q(
+            _RAIN_BASE + (ELIGIBLE_AOIS, RAIN_BASELINE, BACKCAST),
+            """SELECT aoi_id, min(month_start) AS start_month, max(month_start) AS end_month,
+                      CAST(count(*) AS INTEGER) AS months, min(spi) AS min_spi
+               FROM (SELECT *, year(month_start) * 12 + month(month_start)
+                              - row_number() OVER (PARTITION BY aoi_id ORDER BY month_start) AS run
+                     FROM backcast WHERE spi IS NOT NULL AND spi <= -1)
+               GROUP BY aoi_id, run""",
+        ),
+        "rain_window": """SELECT DISTINCT r.date, r.ix, r.iy, CASE WHEN isnan(r.precip) THEN NULL ELSE r.precip END AS precip
+               FROM rain r, (SELECT * FROM grid_specs WHERE cube = 'rain') g
+               WHERE r.date BETWEEN DATE '2015-01-01' AND DATE '2015-12-31'
+                 AND g.x0 + r.ix * g.dx < 10.25 AND g.x0 + (r.ix + 1) * g.dx > 10.0
+                 AND g.y0 + r.iy * g.dy < -11.9 AND g.y0 + (r.iy + 1) * g.dy > -12.0""",
+        "aoi_forecast_cumulative": _q(_FC_BASE, "SELECT * FROM cumulative"),
+        "forecast_daily_increments": _q(_FC_BASE + (FORECAST_INCREMENTS,), "SELECT * FROM increments"),
+        "forecast_dropped_members": _q(
+            _FC_BASE + (FORECAST_INCREMENTS,),
+            "SELECT aoi_id, issue_date, member, steps FROM member_flags WHERE NOT keep",
+        ),
+        "forecast_ensemble_mean": _q(_FC_BASE + (FORECAST_INCREMENTS, ENSEMBLE), "SELECT * FROM ensemble"),
+        "forecast_lead_months": _q(_FC_BASE + (FORECAST_INCREMENTS, ENSEMBLE, LEADS), "SELECT * FROM leads"),
+        "aoi_forecast_baseline": _q(
+            _FC_BASE + (FORECAST_INCREMENTS, ENSEMBLE, LEADS, FORECAST_BASELINE), "SELECT * FROM fc_bl"
+        ),
+        "aoi_bias_ratio": _q(
+            _RAIN_BASE + ("{w_f}", FORECAST_CUMULATIVE, FORECAST_INCREMENTS, ENSEMBLE),
+            """SELECT aoi_id, CASE WHEN den <> 0 THEN num / den END AS seas2chirps FROM (
+                 SELECT aoi_id, max(num) AS num, max(den) AS den FROM (
+                   SELECT aoi_id, avg(precip) AS num, NULL::DOUBLE AS den FROM daily
+                   WHERE date BETWEEN DATE '1981-01-01' AND DATE '2019-12-31' GROUP BY aoi_id
+                   UNION ALL
+                   SELECT aoi_id, NULL::DOUBLE, avg(tp) FROM ensemble
+                   WHERE issue_date BETWEEN DATE '1981-01-01' AND DATE '2019-12-31' GROUP BY aoi_id
+                 ) GROUP BY aoi_id
+               ) WHERE num IS NOT NULL OR den IS NOT NULL""",
+        ),
+        "spi_mixed": _q(
+            _RAIN_BASE
+            + (ELIGIBLE_AOIS, RAIN_BASELINE, EARLY_RAIN, "{w_f}", FORECAST_CUMULATIVE, FORECAST_INCREMENTS, ENSEMBLE, LEADS, FORECAST_BASELINE, MIXED),
+            "SELECT * FROM mixed",
+        ),
+        "aoi_scene_matches": _with(*_IMG)
+        + "\nSELECT aoi_id, scene_id, collection, platform, acquired_at FROM matches",
+        "scene_search": _with(*_IMG)
+        + "\nSELECT aoi_id, scene_id, acquired_at, platform, cloud_cover FROM matches WHERE collection = 'sentinel-s2-l2a-cogs'",
+        "water_scene_selection": _with(SCENES_CLEAN)
+        + "\nSELECT scene_id, 'sentinel-2' AS label FROM scenes_clean WHERE collection = 'sentinel-s2-l2a-cogs'",
+        "clip_scene_pixels": _with(*_IMG, CLIPPED) + "\nSELECT * FROM clipped",
+        "pixel_ndvi": _with(*_IMG, CLIPPED)
+        + "\nSELECT aoi_id, scene_id, px, py, (nir - red) / nullif(nir + red, 0) AS ndvi FROM clipped",
+        "scene_ndvi_means": _with(*_IMG, CLIPPED)
+        + """\nSELECT m.aoi_id, m.scene_id, coalesce(n.v, 0) AS mean_value FROM matches m LEFT JOIN
+               (SELECT aoi_id, scene_id, avg((nir - red) / nullif(nir + red, 0)) AS v FROM clipped GROUP BY ALL) n
+               USING (aoi_id, scene_id)""",
+        "pixel_soil_moisture": _with(*_IMG, CLIPPED)
+        + """\nSELECT aoi_id, scene_id, px, py,
+               CASE WHEN wet <> dry THEN (vv - dry) / (wet - dry) END AS moisture FROM (
+                 SELECT c.*, min(vv) OVER (PARTITION BY aoi_id, lon, lat) AS dry,
+                        max(vv) OVER (PARTITION BY aoi_id, lon, lat) AS wet
+                 FROM clipped c JOIN scenes_clean s USING (scene_id)
+                 WHERE s.collection = 'sentinel-1-grd' AND c.vv IS NOT NULL)""",
+        "scene_water_pixels": _with(*_IMG, CLIPPED)
+        + f"""\nSELECT m.aoi_id, m.scene_id, coalesce(w.n, 0) AS water_pixels FROM matches m LEFT JOIN
+               (SELECT aoi_id, scene_id, count(*) FILTER (WHERE {water}) AS n FROM clipped GROUP BY ALL) w
+               USING (aoi_id, scene_id)
+               WHERE m.collection IN ('sentinel-s2-l2a-cogs', 'landsat-c2l2-sr')""",
+        "aoi_scene_coverage": _with(*_IMG)
+        + """\nSELECT aoi_id, collection, CAST(date_trunc('month', acquired_at) AS DATE) AS month_start,
+               count(DISTINCT scene_id) AS scenes, avg(cloud_cover) AS mean_cloud FROM matches GROUP BY ALL""",
+        "scene_catalog_ingest": _with(SCENES_CLEAN.replace("CASE WHEN isnan(cloud_cover) THEN NULL ELSE cloud_cover END", "cloud_cover"))
+        + """\nSELECT scene_id, item_id, collection, platform, acquired_at, CAST(acquired_at AS DATE) AS acquired_date,
+               cloud_cover, orbit_state, minx, miny, maxx, maxy, ingested_at FROM scenes_clean
+               WHERE NOT (minx > maxx OR miny > maxy)
+                 AND NOT coalesce(NOT isnan(cloud_cover) AND (cloud_cover < 0 OR cloud_cover > 100), false)""",
+        "rain_cube_ingest": _with(CLEAN_RAIN) + "\nSELECT *, CAST(year(date) AS INTEGER) AS year FROM clean_rain",
+        "forecast_cube_ingest": """SELECT DISTINCT issue_date, member, step_days, ix, iy,
+               CASE WHEN isnan(tp) THEN NULL ELSE tp END AS tp, CAST(year(issue_date) AS INTEGER) AS issue_year
+               FROM seasonal_forecast""",
+        "aoi_validation_report": """SELECT aoi_id, CASE
+               WHEN geom_type IS NULL OR geom_type NOT IN ('Polygon', 'MultiPolygon', 'Point') THEN 'bad_type'
+               WHEN polygons IS NULL THEN 'missing_geometry'
+               WHEN len(polygons) = 0 OR list_bool_or([q IS NULL OR len(q) = 0 FOR q IN polygons]) THEN 'empty_polygon'
+               WHEN geom_type <> 'Point' AND list_bool_or([list_bool_or([r IS NULL OR len(r) < 4 FOR r IN q]) FOR q IN polygons]) THEN 'short_ring'
+               WHEN geom_type = 'Point' AND NOT (len(polygons) = 1 AND len(polygons[1]) = 1 AND len(polygons[1][1]) = 1) THEN 'bad_point'
+               END AS error FROM aois""",
+    }

@@ -1,0 +1,53 @@
+"""Every query with reference SQL returns the same rows as DuckDB on the same tables."""
+
+import pytest
+
+from hydrolens import reference_sql
+from hydrolens.plans import jobs
+from tests.helpers import compare, data_dir, duck, spark_rows, sql_rows
+
+KEYS = {
+    "aoi_bounds": ["aoi_id"],
+    "aoi_validation_report": ["aoi_id"],
+    "aoi_rain_cell_weights": ["aoi_id", "ix", "iy"],
+    "aoi_forecast_cell_weights": ["aoi_id", "ix", "iy"],
+    "aoi_daily_rain": ["aoi_id", "date"],
+    "aoi_monthly_rain": ["aoi_id", "month_start"],
+    "aoi_rain_baseline": ["aoi_id", "month"],
+    "aoi_early_month_rain": ["aoi_id", "month_start"],
+    "spi_backcast": ["aoi_id", "month_start"],
+    "rain_completeness": ["aoi_id"],
+    "drought_spells": ["aoi_id", "start_month"],
+    "rain_window": ["date", "ix", "iy"],
+    "aoi_forecast_cumulative": ["aoi_id", "issue_date", "member", "step_days"],
+    "forecast_daily_increments": ["aoi_id", "issue_date", "member", "step_days"],
+    "forecast_dropped_members": ["aoi_id", "issue_date", "member"],
+    "forecast_ensemble_mean": ["aoi_id", "issue_date", "step_days"],
+    "forecast_lead_months": ["aoi_id", "issue_date", "lead"],
+    "aoi_forecast_baseline": ["aoi_id", "issue_month", "lead"],
+    "aoi_bias_ratio": ["aoi_id"],
+    "spi_mixed": ["aoi_id", "issue_date"],
+    "aoi_scene_matches": ["aoi_id", "scene_id"],
+    "scene_search": ["aoi_id", "scene_id"],
+    "water_scene_selection": ["scene_id"],
+    "clip_scene_pixels": ["aoi_id", "scene_id", "px", "py"],
+    "pixel_ndvi": ["aoi_id", "scene_id", "px", "py"],
+    "scene_ndvi_means": ["aoi_id", "scene_id"],
+    "pixel_soil_moisture": ["aoi_id", "scene_id", "px", "py"],
+    "scene_water_pixels": ["aoi_id", "scene_id"],
+    "aoi_scene_coverage": ["aoi_id", "collection", "month_start"],
+    "scene_catalog_ingest": ["scene_id"],
+    "rain_cube_ingest": ["date", "ix", "iy"],
+    "forecast_cube_ingest": ["issue_date", "member", "step_days", "ix", "iy"],
+}
+
+SQL = reference_sql.all_sql()
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(SQL))
+def test_matches_reference_sql(spark, name, scale):
+    root = data_dir(scale)
+    expected = sql_rows(duck(root), SQL[name])
+    actual = spark_rows(getattr(jobs, name)(spark, root))
+    assert compare(actual, expected, KEYS[name]) == []
