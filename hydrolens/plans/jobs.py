@@ -389,3 +389,55 @@ def aoi_monthly_panel(spark, root):
         fl.soil_moisture_events(t.aois, t.scenes, t.pixels),
         fl.water_extent_events(t.aois, t.scenes, t.pixels, "sentinel-2"),
     )
+
+
+def water_body_components(spark, root):
+    from hydrolens.functions.indices import is_water
+    from hydrolens.operators.components import water_bodies
+
+    t = _t(spark, root)
+    bounds = ao.aoi_bounds(t.aois)
+    optical = im.clean_scenes(t.scenes).filter(F.col("collection").isin(*im.OPTICAL))
+    pairs = im.match_scenes(bounds, optical).select("aoi_id", "scene_id")
+    clipped = im.clip_pixels(pairs, bounds, t.pixels, optical)
+    return water_bodies(clipped.filter(is_water(F.col("green"), F.col("nir"))))
+
+
+# --- streams -----------------------------------------------------------------------------
+
+
+def _run(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def event_posts_stream_ingest(spark, root):
+    from hydrolens.session import scratch_path
+    from hydrolens.streaming import jobs as st
+
+    run = scratch_path(spark, "posts-stream")
+    _run(st.start_posts_ingest(spark, st.table_source(root, "event_posts"), f"{run}/out", f"{run}/checkpoint"))
+    return st.landed_posts(spark, f"{run}/out")
+
+
+def ndvi_events_streaming(spark, root):
+    from hydrolens.session import scratch_path
+    from hydrolens.streaming import jobs as st
+
+    t = _t(spark, root)
+    run = scratch_path(spark, "ndvi-stream")
+    _run(st.start_ndvi_events(spark, t.aois, t.pixels, st.table_source(root, "scenes"), f"{run}/out", f"{run}/checkpoint"))
+    return st.landed_ndvi_events(spark, f"{run}/out")
+
+
+def spi_backcast_streaming(spark, root):
+    from hydrolens.session import scratch_path
+    from hydrolens.streaming import jobs as st
+
+    t = _t(spark, root)
+    run = scratch_path(spark, "rain-stream")
+    grid = t.grid(RAIN)
+    _run(st.start_rain_partials(spark, t.aois, grid, st.table_source(root, "rain"), f"{run}/out", f"{run}/checkpoint"))
+    baseline = rn.rain_baseline(rn.monthly_totals(rn.zonal_daily(t.rain, cell_weights(ao.eligible_for_rain(t.aois), grid))))
+    return st.current_spi(spark, f"{run}/out", t.aois, baseline)
