@@ -96,18 +96,20 @@ def cell_weights(aois: DataFrame, grid: GridSpec) -> DataFrame:
         .withColumn("r_hi", grid.row_of(F.greatest("ya", "yb")))
     )
 
-    def partial(r):
-        cy0 = F.lit(grid.y0) + r.cast("double") * F.lit(grid.dy)
-        d = -F.col("w") * _mean_clamped_height(F.col("ya") - cy0, F.col("yb") - cy0, h)
-        return F.struct(r.alias("iy"), d.alias("d"), F.lit(0.0).alias("c"))
-
-    contributions = F.concat(
-        F.transform(F.sequence("r_lo", "r_hi"), partial),
-        F.array(F.struct((F.col("r_lo") - 1).alias("iy"), F.lit(0.0).alias("d"), (-F.col("w") * h).alias("c"))),
-    )
+    # One generated row per crossed cell row, plus the carry row just below (iy = r_lo - 1).
+    cy0 = grid.cell_y0(F.col("iy"))
+    carry_row = F.col("iy") == F.col("r_lo") - 1
     sparse = (
-        seg.select("aoi_id", "ix", F.explode(contributions).alias("t"))
-        .select("aoi_id", "ix", "t.iy", "t.d", "t.c")
+        seg.select("aoi_id", "ix", "w", "ya", "yb", "r_lo", F.explode(F.sequence(F.col("r_lo") - 1, F.col("r_hi"))).alias("iy"))
+        .select(
+            "aoi_id",
+            "ix",
+            "iy",
+            F.when(carry_row, F.lit(0.0))
+            .otherwise(-F.col("w") * _mean_clamped_height(F.col("ya") - cy0, F.col("yb") - cy0, h))
+            .alias("d"),
+            F.when(carry_row, -F.col("w") * h).otherwise(F.lit(0.0)).alias("c"),
+        )
         .repartition("aoi_id", "ix")
         .groupBy("aoi_id", "ix", "iy")
         .agg(F.sum("d").alias("d"), F.sum("c").alias("c"))
@@ -121,15 +123,21 @@ def cell_weights(aois: DataFrame, grid: GridSpec) -> DataFrame:
         F.sum("c").over(column.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("s"),
         F.lead("iy").over(column).alias("next_iy"),
     )
-    here = carried.select("aoi_id", "ix", "iy", ((F.col("d") + F.col("s")) / cell_area).alias("weight"))
-    gaps = carried.filter(F.col("next_iy").isNotNull() & (F.col("next_iy") < F.col("iy") - 1) & (F.col("s") / cell_area > MIN_WEIGHT)).select(
-        "aoi_id",
-        "ix",
-        F.explode(F.sequence(F.col("next_iy") + 1, F.col("iy") - 1)).alias("iy"),
-        (F.col("s") / cell_area).alias("weight"),
-    )
+    # Each sparse row yields its own weight plus, when the next row down is further away, the
+    # rows in between, which all carry the same running coverage. One generator keeps this a
+    # single pass over the sparse rows.
+    here = F.struct(F.col("iy").alias("iy"), ((F.col("d") + F.col("s")) / cell_area).alias("weight"))
+    has_gap = F.col("next_iy").isNotNull() & (F.col("next_iy") < F.col("iy") - 1) & (F.col("s") / cell_area > MIN_WEIGHT)
+    gap = F.when(
+        has_gap,
+        F.transform(
+            F.sequence(F.col("next_iy") + 1, F.col("iy") - 1),
+            lambda r: F.struct(r.alias("iy"), (F.col("s") / cell_area).alias("weight")),
+        ),
+    ).otherwise(F.array().cast("array<struct<iy:int,weight:double>>"))
     polys = (
-        here.unionByName(gaps)
+        carried.select("aoi_id", "ix", F.explode(F.concat(F.array(here), gap)).alias("t"))
+        .select("aoi_id", "ix", "t.iy", "t.weight")
         .filter(F.col("weight") > MIN_WEIGHT)
         .withColumn("weight", F.least(F.col("weight"), F.lit(1.0)))
     )
