@@ -148,3 +148,32 @@ def cell_weights(aois: DataFrame, grid: GridSpec) -> DataFrame:
         F.lit(1.0).alias("weight"),
     )
     return polys.unionByName(points)
+
+
+def shared_footprints(weights: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Group AOIs whose zonal means are identical: same cells with proportional weights.
+
+    Returns ``(members, footprint_weights)``: ``members`` maps each ``aoi_id`` to a footprint
+    id ``fid`` (the smallest aoi_id sharing it) and ``footprint_weights`` has the weights of
+    each footprint under the column name ``aoi_id``, so every zonal operator runs per footprint
+    unchanged. On a coarse grid many small AOIs fall inside the same cell; their series are then
+    computed once, and :func:`expand_footprints` copies results back to every member.
+    """
+    total = Window.partitionBy("aoi_id")
+    normalised = weights.withColumn("wn", F.col("weight") / F.sum("weight").over(total))
+    per_aoi = normalised.groupBy("aoi_id").agg(
+        F.array_sort(F.collect_list(F.struct("ix", "iy", "wn"))).alias("fp")
+    )
+    ids = per_aoi.groupBy("fp").agg(F.min("aoi_id").alias("fid"))
+    members = per_aoi.join(ids, "fp").select("aoi_id", "fid")
+    footprint_weights = (
+        ids.select(F.col("fid").alias("aoi_id"), F.explode("fp").alias("c"))
+        .select("aoi_id", "c.ix", "c.iy", F.col("c.wn").alias("weight"))
+    )
+    return members, footprint_weights
+
+
+def expand_footprints(df: DataFrame, members: DataFrame) -> DataFrame:
+    """Per-footprint results (keyed ``aoi_id`` = footprint id) copied to every member AOI."""
+    cols = [c for c in df.columns if c != "aoi_id"]
+    return df.withColumnRenamed("aoi_id", "fid").join(members, "fid").select("aoi_id", *cols)

@@ -214,7 +214,10 @@ def clip_pixels(
         _bin(F.col("lon"), bin_deg).alias("bx"),
         _bin(F.col("lat"), bin_deg).alias("by"),
     )
-    joined = pix.join(keyed, ["scene_id", "bx", "by"]).filter(
+    # The pixel table is the largest input: it is never broadcast. Pixels are shuffled once on
+    # (scene_id, bx, by) against a hash table of the AOI bins, and the de-duplication below
+    # reuses that partitioning.
+    joined = pix.join(keyed.hint("shuffle_hash"), ["scene_id", "bx", "by"]).filter(
         (F.col("lon") >= F.col("minx"))
         & (F.col("lon") < F.col("maxx"))
         & (F.col("lat") >= F.col("miny"))

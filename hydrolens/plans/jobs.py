@@ -18,7 +18,7 @@ from hydrolens.operators import imagery as im
 from hydrolens.operators import patches as pt
 from hydrolens.operators import properties as props
 from hydrolens.operators import rain as rn
-from hydrolens.operators.grid import cell_weights
+from hydrolens.operators.grid import cell_weights, expand_footprints, shared_footprints
 from hydrolens.plans import baselines as bl
 from hydrolens.plans import imagery_flows as fl
 from hydrolens.plans import panels
@@ -130,29 +130,35 @@ def approx_daily_rain_quantiles(spark, root):
 # --- forecast ----------------------------------------------------------------------------
 
 
-def _cumulative(t: Tables, start=None, end=None) -> DataFrame:
-    return fc.by_issue(fc.zonal_cumulative(t.seasonal_forecast, cell_weights(t.aois, t.grid(FORECAST)), start, end))
+def _forecast_chain(t: Tables, start=None, end=None):
+    """(footprint members, cumulative series per footprint) for every usable AOI."""
+    members, fp = shared_footprints(cell_weights(t.aois, t.grid(FORECAST)))
+    return members, fc.by_issue(fc.zonal_cumulative(t.seasonal_forecast, fp, start, end))
 
 
 def aoi_forecast_cumulative(spark, root, start=None, end=None):
-    t = _t(spark, root)
-    return fc.zonal_cumulative(t.seasonal_forecast, cell_weights(t.aois, t.grid(FORECAST)), start, end)
+    members, cumulative = _forecast_chain(_t(spark, root), start, end)
+    return expand_footprints(cumulative, members)
 
 
 def forecast_daily_increments(spark, root):
-    return fc.daily_increments(_cumulative(_t(spark, root)))
+    members, cumulative = _forecast_chain(_t(spark, root))
+    return expand_footprints(fc.daily_increments(cumulative), members)
 
 
 def forecast_dropped_members(spark, root):
-    return fc.dropped_members(_cumulative(_t(spark, root)))
+    members, cumulative = _forecast_chain(_t(spark, root))
+    return expand_footprints(fc.dropped_members(cumulative), members)
 
 
 def forecast_ensemble_mean(spark, root):
-    return fc.ensemble_mean(fc.daily_increments(_cumulative(_t(spark, root))))
+    members, cumulative = _forecast_chain(_t(spark, root))
+    return expand_footprints(fc.ensemble_mean(fc.daily_increments(cumulative)), members)
 
 
 def forecast_lead_months(spark, root):
-    return fc.lead_months(fc.ensemble_mean(fc.daily_increments(_cumulative(_t(spark, root)))))
+    members, cumulative = _forecast_chain(_t(spark, root))
+    return expand_footprints(fc.lead_months(fc.ensemble_mean(fc.daily_increments(cumulative))), members)
 
 
 def aoi_forecast_baseline(spark, root, start=fc.FORECAST_BASELINE_START, end=fc.FORECAST_BASELINE_END):
