@@ -25,10 +25,6 @@ def _aoi_subset(aois: DataFrame, aoi_ids: Sequence[int] | DataFrame | None) -> D
     return usable.filter(F.col("aoi_id").isin([int(x) for x in aoi_ids]))
 
 
-def _dated(pairs: DataFrame, scenes: DataFrame, cols: Sequence[str]) -> DataFrame:
-    return pairs.join(scenes.select("scene_id", *cols), "scene_id")
-
-
 def ndvi_events(
     aois: DataFrame,
     scenes: DataFrame,
@@ -127,7 +123,7 @@ def water_extent_events(
     NDWI > 0 rule), and the masks are mosaicked back before counting."""
     bounds, chosen, pairs = water_pairs(_aoi_subset(aois, aoi_ids), scenes, constellation, start, end)
     clipped = im.clip_pixels(pairs, bounds, pixels, chosen)
-    masks = pt.segment_patches(pt.tile_patches(clipped, patch_size), load_model)
+    masks = pt.segment_patches(pt.sparse_patches(clipped, patch_size), load_model)
     counts = pt.water_counts_from_masks(pairs, masks, patch_size)
     out = pairs.join(counts, ["aoi_id", "scene_id"]).withColumnRenamed("label", "constellation")
     return out.select(
