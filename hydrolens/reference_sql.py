@@ -237,6 +237,99 @@ mixed AS (
 )"""
 
 
+# Ring edges of every usable polygon AOI, closed implicitly, with the ring's first point.
+RING_EDGES = """
+ring_edges AS (
+  SELECT aoi_id, part, k, ring[i].x AS x1, ring[i].y AS y1,
+         ring[(i % len(ring)) + 1].x AS x2, ring[(i % len(ring)) + 1].y AS y2, ring[1].x AS ox, ring[1].y AS oy
+  FROM (SELECT aoi_id, part, k, ring, unnest(generate_series(1, len(ring))) AS i
+        FROM (SELECT aoi_id, part, unnest(poly) AS ring, generate_subscripts(poly, 1) AS k
+              FROM (SELECT aoi_id, unnest(polygons) AS poly, generate_subscripts(polygons, 1) AS part
+                    FROM usable WHERE geom_type <> 'Point')))
+)"""
+
+CENTROIDS = """
+ring_moments AS (
+  SELECT aoi_id, part, k, any_value(ox) AS ox, any_value(oy) AS oy,
+         sum((x1 - ox) * (y2 - oy) - (x2 - ox) * (y1 - oy)) AS a2,
+         sum(((x1 - ox) + (x2 - ox)) * ((x1 - ox) * (y2 - oy) - (x2 - ox) * (y1 - oy))) AS cx,
+         sum(((y1 - oy) + (y2 - oy)) * ((x1 - ox) * (y2 - oy) - (x2 - ox) * (y1 - oy))) AS cy
+  FROM ring_edges GROUP BY aoi_id, part, k
+),
+centroids AS (
+  SELECT aoi_id, CASE WHEN a = 0 THEN NULL ELSE mx / a END AS x, CASE WHEN a = 0 THEN NULL ELSE my / a END AS y
+  FROM (SELECT aoi_id,
+               sum(s * a2 / 2) AS a, sum(s * (a2 / 2 * ox + cx / 6)) AS mx, sum(s * (a2 / 2 * oy + cy / 6)) AS my
+        FROM (SELECT *, CASE WHEN k = 1 THEN 1 ELSE -1 END * sign(a2) AS s FROM ring_moments) GROUP BY aoi_id)
+  UNION ALL
+  SELECT aoi_id, polygons[1][1][1].x, polygons[1][1][1].y FROM usable WHERE geom_type = 'Point'
+)"""
+
+NDVI_MEANS = """
+ndvi_means AS (
+  SELECT aoi_id, scene_id, avg((nir - red) / nullif(nir + red, 0)) AS v FROM clipped GROUP BY ALL
+)"""
+
+NDVI_EVENTS = """
+ndvi_events AS (
+  SELECT ['ndvi'] AS labels, m.aoi_id, m.scene_id, CAST(m.acquired_at AS DATE) AS datetime,
+         coalesce(n.v, 0) AS mean_value,
+         CASE WHEN contains(m.collection, 'sentinel-s2') THEN 'sentinel-2' ELSE m.platform END AS constellation
+  FROM matches m LEFT JOIN ndvi_means n USING (aoi_id, scene_id)
+  WHERE m.collection = 'sentinel-s2-l2a-cogs'
+)"""
+
+MOISTURE_EVENTS = """
+moisture_pixels AS (
+  SELECT aoi_id, scene_id, px, py, CASE WHEN wet <> dry THEN (vv - dry) / (wet - dry) END AS moisture FROM (
+    SELECT c.*, min(vv) OVER (PARTITION BY aoi_id, lon, lat) AS dry, max(vv) OVER (PARTITION BY aoi_id, lon, lat) AS wet
+    FROM clipped c JOIN scenes_clean s USING (scene_id)
+    WHERE s.collection = 'sentinel-1-grd' AND c.vv IS NOT NULL)
+),
+moisture_events AS (
+  SELECT ['soil_moisture'] AS labels, m.aoi_id, m.scene_id, CAST(m.acquired_at AS DATE) AS datetime, v.mean_value
+  FROM matches m LEFT JOIN (SELECT aoi_id, scene_id, avg(moisture) AS mean_value FROM moisture_pixels GROUP BY ALL) v
+  USING (aoi_id, scene_id)
+  WHERE m.collection = 'sentinel-1-grd'
+)"""
+
+WATER_EVENTS = """
+water_counts AS (
+  SELECT aoi_id, scene_id,
+         count(*) FILTER (WHERE coalesce((green - nir) / nullif(green + nir, 0) > 0, false)) AS n
+  FROM clipped GROUP BY ALL
+),
+water_selected AS (
+  SELECT scene_id, CASE WHEN collection = 'sentinel-s2-l2a-cogs' THEN 'sentinel-2' ELSE 'landsat' END AS label
+  FROM scenes_clean
+  WHERE collection = 'sentinel-s2-l2a-cogs'
+     OR (collection = 'landsat-c2l2-sr' AND platform IN ('LANDSAT_5', 'LANDSAT_7', 'LANDSAT_8')
+         AND cloud_cover BETWEEN 0 AND 20)
+),
+water_events AS (
+  SELECT ['water_extents'] AS labels, m.aoi_id, m.scene_id, CAST(m.acquired_at AS DATE) AS datetime,
+         coalesce(w.n, 0) AS water_pixels, s.label AS constellation
+  FROM matches m JOIN water_selected s USING (scene_id) LEFT JOIN water_counts w USING (aoi_id, scene_id)
+)"""
+
+FORECAST_SCORES = """
+fc_scores AS (
+  SELECT l.aoi_id, l.issue_date, l.lead, l.valid_month,
+         CASE WHEN z = 'Infinity'::DOUBLE AND l.tp > 0 THEN 999.0 WHEN z IS NULL AND l.tp = 0 THEN 0.0 ELSE z END AS z
+  FROM (
+    SELECT l.*, CASE WHEN f.mean IS NULL OR f.std IS NULL THEN NULL
+                     WHEN f.std <> 0 THEN (l.tp - f.mean) / f.std
+                     WHEN l.tp > f.mean THEN 'Infinity'::DOUBLE
+                     WHEN l.tp < f.mean THEN '-Infinity'::DOUBLE END AS z
+    FROM leads l
+    JOIN eligible e ON e.aoi_id = l.aoi_id
+    JOIN monthly mo ON mo.aoi_id = l.aoi_id AND mo.month_start = l.issue_date
+    LEFT JOIN fc_bl f ON f.aoi_id = l.aoi_id AND f.issue_month = month(l.issue_date) AND f.lead = l.lead
+    WHERE l.lead BETWEEN 2 AND 7
+  ) l
+)"""
+
+
 def _with(*ctes: str) -> str:
     return "WITH " + ",".join(ctes)
 
@@ -380,6 +473,42 @@ def all_sql() -> dict[str, str]:
         "forecast_cube_ingest": """SELECT DISTINCT issue_date, member, step_days, ix, iy,
                CASE WHEN isnan(tp) THEN NULL ELSE tp END AS tp, CAST(year(issue_date) AS INTEGER) AS issue_year
                FROM seasonal_forecast""",
+        "aoi_centroids": _with(USABLE_AOIS, RING_EDGES, CENTROIDS) + "\nSELECT * FROM centroids",
+        "ndvi_events": _with(*_IMG, CLIPPED, NDVI_MEANS, NDVI_EVENTS)
+        + """\nSELECT *, json_object('mean_value', mean_value, 'constellation', constellation) AS keyed_values
+               FROM ndvi_events""",
+        "soil_moisture_events": _with(*_IMG, CLIPPED, MOISTURE_EVENTS)
+        + "\nSELECT *, json_object('mean_value', mean_value) AS keyed_values FROM moisture_events",
+        "water_extent_events": _with(*_IMG, CLIPPED, WATER_EVENTS)
+        + """\nSELECT *, json_object('water_pixels', water_pixels, 'constellation', constellation) AS keyed_values
+               FROM water_events WHERE constellation = 'sentinel-2'""",
+        "water_extent_monthly": _with(*_IMG, CLIPPED, WATER_EVENTS)
+        + """\nSELECT aoi_id, constellation, CAST(date_trunc('month', datetime) AS DATE) AS month_start,
+               count(*) AS scenes, max(water_pixels) AS water_max, min(water_pixels) AS water_min
+               FROM water_events GROUP BY ALL""",
+        "ndvi_monthly_anomaly": _with(*_IMG, CLIPPED, NDVI_MEANS, NDVI_EVENTS)
+        + """\nSELECT aoi_id, month_start, ndvi,
+               CASE WHEN sd IS NOT NULL AND sd <> 0 THEN (ndvi - mu) / sd END AS z FROM (
+                 SELECT *, avg(ndvi) OVER w AS mu, stddev_samp(ndvi) OVER w AS sd FROM (
+                   SELECT aoi_id, CAST(date_trunc('month', datetime) AS DATE) AS month_start, avg(mean_value) AS ndvi
+                   FROM ndvi_events GROUP BY ALL)
+                 WINDOW w AS (PARTITION BY aoi_id, month(month_start)))""",
+        "spi_forecast": _q(
+            _RAIN_BASE + (ELIGIBLE_AOIS, "{w_f}", FORECAST_CUMULATIVE, FORECAST_INCREMENTS, ENSEMBLE, LEADS, FORECAST_BASELINE, FORECAST_SCORES),
+            """SELECT aoi_id, issue_date,
+                      map_from_entries(list(struct_pack(k := lead - 1, v := z) ORDER BY lead)) AS forecast_spi
+               FROM fc_scores GROUP BY aoi_id, issue_date""",
+        ),
+        "forecast_skill_by_lead": _q(
+            _RAIN_BASE
+            + (ELIGIBLE_AOIS, RAIN_BASELINE, BACKCAST, "{w_f}", FORECAST_CUMULATIVE, FORECAST_INCREMENTS, ENSEMBLE, LEADS, FORECAST_BASELINE, FORECAST_SCORES),
+            """SELECT f.aoi_id, CAST(f.lead - 1 AS INTEGER) AS horizon, count(*) AS n,
+                      avg(abs(f.z - b.spi)) AS mae, avg(f.z - b.spi) AS bias
+               FROM fc_scores f JOIN backcast b ON b.aoi_id = f.aoi_id AND b.month_start = f.valid_month
+               WHERE f.z IS NOT NULL AND b.spi IS NOT NULL AND NOT isinf(f.z) AND NOT isinf(b.spi)
+                 AND f.z <> 999 AND b.spi <> 999
+               GROUP BY ALL""",
+        ),
         "aoi_validation_report": """SELECT aoi_id, CASE
                WHEN geom_type IS NULL OR geom_type NOT IN ('Polygon', 'MultiPolygon', 'Point') THEN 'bad_type'
                WHEN polygons IS NULL THEN 'missing_geometry'

@@ -39,8 +39,18 @@ KEYS = {
     "scene_catalog_ingest": ["scene_id"],
     "rain_cube_ingest": ["date", "ix", "iy"],
     "forecast_cube_ingest": ["issue_date", "member", "step_days", "ix", "iy"],
+    "aoi_centroids": ["aoi_id"],
+    "ndvi_events": ["aoi_id", "scene_id"],
+    "soil_moisture_events": ["aoi_id", "scene_id"],
+    "water_extent_events": ["aoi_id", "scene_id"],
+    "water_extent_monthly": ["aoi_id", "constellation", "month_start"],
+    "ndvi_monthly_anomaly": ["aoi_id", "month_start"],
+    "spi_forecast": ["aoi_id", "issue_date"],
+    "forecast_skill_by_lead": ["aoi_id", "horizon"],
 }
 
+JSON_COLUMNS = {"ndvi_events": ["keyed_values"], "soil_moisture_events": ["keyed_values"], "water_extent_events": ["keyed_values"]}
+
 SQL = reference_sql.all_sql()
 
 
@@ -48,6 +58,7 @@ SQL = reference_sql.all_sql()
 @pytest.mark.parametrize("name", sorted(SQL))
 def test_matches_reference_sql(spark, name, scale):
     root = data_dir(scale)
-    expected = sql_rows(duck(root), SQL[name])
-    actual = spark_rows(getattr(jobs, name)(spark, root))
+    json_cols = JSON_COLUMNS.get(name, ())
+    expected = sql_rows(duck(root), SQL[name], json_cols)
+    actual = spark_rows(getattr(jobs, name)(spark, root), json_cols)
     assert compare(actual, expected, KEYS[name]) == []
