@@ -509,6 +509,17 @@ def all_sql() -> dict[str, str]:
                  AND f.z <> 999 AND b.spi <> 999
                GROUP BY ALL""",
         ),
+        "aoi_monthly_panel": _q(
+            _RAIN_BASE + (ELIGIBLE_AOIS, RAIN_BASELINE, BACKCAST, SCENES_CLEAN, MATCHES, CLIPPED, NDVI_MEANS, NDVI_EVENTS, MOISTURE_EVENTS, WATER_EVENTS),
+            """SELECT aoi_id, month_start, max(spi) AS spi, avg(ndvi) AS ndvi_mean, avg(moisture) AS moisture_mean,
+                      max(water) AS water_max FROM (
+                 SELECT aoi_id, month_start, spi, NULL::DOUBLE AS ndvi, NULL::DOUBLE AS moisture, NULL::BIGINT AS water FROM backcast
+                 UNION ALL SELECT aoi_id, date_trunc('month', datetime)::DATE, NULL, mean_value, NULL, NULL FROM ndvi_events
+                 UNION ALL SELECT aoi_id, date_trunc('month', datetime)::DATE, NULL, NULL, mean_value, NULL FROM moisture_events
+                 UNION ALL SELECT aoi_id, date_trunc('month', datetime)::DATE, NULL, NULL, NULL, water_pixels
+                           FROM water_events WHERE constellation = 'sentinel-2'
+               ) GROUP BY aoi_id, month_start""",
+        ),
         "aoi_validation_report": """SELECT aoi_id, CASE
                WHEN geom_type IS NULL OR geom_type NOT IN ('Polygon', 'MultiPolygon', 'Point') THEN 'bad_type'
                WHEN polygons IS NULL THEN 'missing_geometry'

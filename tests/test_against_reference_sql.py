@@ -47,6 +47,7 @@ KEYS = {
     "ndvi_monthly_anomaly": ["aoi_id", "month_start"],
     "spi_forecast": ["aoi_id", "issue_date"],
     "forecast_skill_by_lead": ["aoi_id", "horizon"],
+    "aoi_monthly_panel": ["aoi_id", "month_start"],
 }
 
 JSON_COLUMNS = {"ndvi_events": ["keyed_values"], "soil_moisture_events": ["keyed_values"], "water_extent_events": ["keyed_values"]}
