@@ -1,8 +1,8 @@
-"""Every query with reference SQL returns the same rows as DuckDB on the same tables."""
+"""Every job with SQL stating its result returns the same rows as DuckDB on the same tables."""
 
 import pytest
 
-from hydrolens import reference_sql
+from hydrolens.plans import job_sql
 from hydrolens.plans import jobs
 from tests.helpers import compare, data_dir, duck, spark_rows, sql_rows
 
@@ -52,12 +52,12 @@ KEYS = {
 
 JSON_COLUMNS = {"ndvi_events": ["keyed_values"], "soil_moisture_events": ["keyed_values"], "water_extent_events": ["keyed_values"]}
 
-SQL = reference_sql.all_sql()
+SQL = job_sql.all_sql()
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_matches_reference_sql(spark, name, scale):
+def test_matches_sql(spark, name, scale):
     root = data_dir(scale)
     json_cols = JSON_COLUMNS.get(name, ())
     expected = sql_rows(duck(root), SQL[name], json_cols)
