@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hydrolens.operators.aoi import usable_aois
+from hydrolens.session import checkpoint_root
 from hydrolens.sources.tables import GridSpec
 
 # Weights below this are rounding noise of the edge sums.
@@ -150,7 +151,7 @@ def cell_weights(aois: DataFrame, grid: GridSpec) -> DataFrame:
     return polys.unionByName(points)
 
 
-def shared_footprints(weights: DataFrame) -> tuple[DataFrame, DataFrame]:
+def shared_footprints(weights: DataFrame, materialize: bool = False) -> tuple[DataFrame, DataFrame]:
     """Group AOIs whose zonal means are identical: same cells with proportional weights.
 
     Returns ``(members, footprint_weights)``: ``members`` maps each ``aoi_id`` to a footprint
@@ -158,6 +159,9 @@ def shared_footprints(weights: DataFrame) -> tuple[DataFrame, DataFrame]:
     each footprint under the column name ``aoi_id``, so every zonal operator runs per footprint
     unchanged. On a coarse grid many small AOIs fall inside the same cell; their series are then
     computed once, and :func:`expand_footprints` copies results back to every member.
+
+    With ``materialize`` the small per-AOI footprint table (one row per AOI) is checkpointed
+    once, so both outputs read it instead of recomputing the weights.
     """
     total = Window.partitionBy("aoi_id")
     normalised = weights.withColumn("wn", F.col("weight") / F.sum("weight").over(total))
@@ -165,9 +169,14 @@ def shared_footprints(weights: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.array_sort(F.collect_list(F.struct("ix", "iy", "wn"))).alias("fp")
     )
     ids = per_aoi.groupBy("fp").agg(F.min("aoi_id").alias("fid"))
-    members = per_aoi.join(ids, "fp").select("aoi_id", "fid")
+    tagged = per_aoi.join(ids, "fp")
+    if materialize:
+        checkpoint_root(weights.sparkSession)
+        tagged = tagged.checkpoint()
+    members = tagged.select("aoi_id", "fid")
     footprint_weights = (
-        ids.select(F.col("fid").alias("aoi_id"), F.explode("fp").alias("c"))
+        tagged.filter(F.col("aoi_id") == F.col("fid"))
+        .select("aoi_id", F.explode("fp").alias("c"))
         .select("aoi_id", "c.ix", "c.iy", F.col("c.wn").alias("weight"))
     )
     return members, footprint_weights
