@@ -25,6 +25,14 @@ def usable_aois(aois: DataFrame) -> DataFrame:
     return aois.filter(geo.is_usable())
 
 
+def lookup_aois(aois: DataFrame, ids) -> DataFrame:
+    """AOIs selected by id: ``ids`` is a list of ids or a DataFrame with an ``aoi_id`` column
+    (a semi-join, so a large id list is never collected)."""
+    if isinstance(ids, DataFrame):
+        return aois.join(ids.select("aoi_id"), "aoi_id", "left_semi")
+    return aois.filter(F.col("aoi_id").isin([int(x) for x in ids]))
+
+
 def has_label(*labels: str):
     """Labels contain one of ``labels`` exactly (case and spaces matter)."""
     wanted = F.array(*[F.lit(x) for x in labels])

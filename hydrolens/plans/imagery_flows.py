@@ -11,18 +11,14 @@ from pyspark.sql import functions as F
 
 from hydrolens.operators import imagery as im
 from hydrolens.operators import patches as pt
-from hydrolens.operators.aoi import aoi_bounds, usable_aois
+from hydrolens.operators.aoi import aoi_bounds, lookup_aois, usable_aois
 from hydrolens.operators.events import json_object
 from hydrolens.operators.rain import DateLike
 
 
 def _aoi_subset(aois: DataFrame, aoi_ids: Sequence[int] | DataFrame | None) -> DataFrame:
     usable = usable_aois(aois)
-    if aoi_ids is None:
-        return usable
-    if isinstance(aoi_ids, DataFrame):
-        return usable.join(aoi_ids.select("aoi_id"), "aoi_id", "left_semi")
-    return usable.filter(F.col("aoi_id").isin([int(x) for x in aoi_ids]))
+    return usable if aoi_ids is None else lookup_aois(usable, aoi_ids)
 
 
 def ndvi_events(

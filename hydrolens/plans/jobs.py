@@ -38,30 +38,37 @@ def _t(spark: SparkSession, root: str) -> Tables:
 
 
 def aoi_validation_report(spark, root):
+    """First failing shape check of every catalogued AOI (NULL when valid)."""
     return ao.validation_report(_t(spark, root).aois)
 
 
 def aoi_bounds(spark, root):
+    """Bounding box of every usable AOI over all parts and rings."""
     return ao.aoi_bounds(_t(spark, root).aois)
 
 
 def aoi_centroids(spark, root):
+    """Area-weighted centroid of every usable AOI; holes subtract, a Point is itself."""
     return ao.aoi_centroids(_t(spark, root).aois)
 
 
 def aois_in_region(spark, root, region=geo.DEFAULT_REGION):
+    """Usable AOIs sharing at least one point with the campaign region polygon."""
     return ao.aois_in_region(_t(spark, root).aois, region)
 
 
 def target_aois(spark, root, region=geo.DEFAULT_REGION):
+    """AOIs a baseline campaign runs on: basins in the region plus agricultural areas anywhere."""
     return ao.target_aois(_t(spark, root).aois, region)
 
 
 def aoi_page(spark, root, region=geo.DEFAULT_REGION, offset=0, limit=None):
+    """A sorted page of distinct campaign target ids with their global positions."""
     return ao.aoi_page(_t(spark, root).aois, region, offset, limit)
 
 
 def aoi_catalog_upsert(spark, root):
+    """Catalogue after merging valid uploaded GeoJSON features, newest upload winning."""
     t = _t(spark, root)
     features, _, _ = geojson.parse_uploads(t.aoi_uploads)
     return geojson.upsert_catalogue(t.aois, features)
@@ -71,11 +78,13 @@ def aoi_catalog_upsert(spark, root):
 
 
 def aoi_rain_cell_weights(spark, root):
+    """Fraction of each rain-grid cell covered by each usable AOI."""
     t = _t(spark, root)
     return cell_weights(t.aois, t.grid(RAIN))
 
 
 def aoi_forecast_cell_weights(spark, root):
+    """Fraction of each forecast-grid cell covered by each usable AOI."""
     t = _t(spark, root)
     return cell_weights(t.aois, t.grid(FORECAST))
 
@@ -85,45 +94,54 @@ def _daily(t: Tables) -> DataFrame:
 
 
 def aoi_daily_rain(spark, root, start=None, end=None):
+    """Coverage-weighted mean daily rain per AOI."""
     t = _t(spark, root)
     return rn.zonal_daily(t.rain, cell_weights(t.aois, t.grid(RAIN)), start, end)
 
 
 def aoi_monthly_rain(spark, root, start=None, end=None):
+    """Monthly rain totals per AOI from the daily zonal series."""
     t = _t(spark, root)
     return rn.monthly_totals(rn.zonal_daily(t.rain, cell_weights(t.aois, t.grid(RAIN)), start, end))
 
 
 def aoi_rain_baseline(spark, root, start=rn.RAIN_BASELINE_START, end=rn.RAIN_BASELINE_END):
+    """Per AOI and calendar month: statistics of monthly totals over the baseline period."""
     return rn.rain_baseline(rn.monthly_totals(_daily(_t(spark, root))), start, end)
 
 
 def aoi_early_month_rain(spark, root):
+    """Rain on days 1 to 12 of each month per AOI (the part a forecast issued that month misses)."""
     return rn.early_month_totals(_daily(_t(spark, root)))
 
 
 def spi_backcast(spark, root, start=None, end=None):
+    """Observed monthly rainfall index of every eligible AOI."""
     t = _t(spark, root)
     eligible = ao.eligible_for_rain(t.aois)
     return rn.observed_spi(t.aois, t.rain, cell_weights(eligible, t.grid(RAIN)), start, end)
 
 
 def rain_window(spark, root, start="2015-01-01", end="2015-12-31", box=(10.0, -12.0, 10.25, -11.9)):
+    """Cleaned date and box slice of the rain cube for ad hoc analysis."""
     t = _t(spark, root)
     return rn.cell_window(t.rain, t.grid(RAIN), start, end, box)
 
 
 def rain_completeness(spark, root, start=None, end=None):
+    """Per AOI, the days of the record without a usable rain value."""
     t = _t(spark, root)
     weights = cell_weights(t.aois, t.grid(RAIN))
     return rn.completeness(rn.zonal_daily(t.rain, weights), t.rain, weights, start, end)
 
 
 def drought_spells(spark, root, threshold=-1.0):
+    """Runs of consecutive dry months per AOI from the observed index."""
     return rn.drought_spells(spi_backcast(spark, root), threshold)
 
 
 def approx_daily_rain_quantiles(spark, root):
+    """Approximate percentiles of daily AOI rain per calendar month (intensity thresholds)."""
     return rn.daily_quantiles(_daily(_t(spark, root)))
 
 
@@ -137,35 +155,42 @@ def _forecast_chain(t: Tables, start=None, end=None):
 
 
 def aoi_forecast_cumulative(spark, root, start=None, end=None):
+    """Coverage-weighted mean of the cumulative ensemble forecast per AOI, issue, member and step."""
     members, cumulative = _forecast_chain(_t(spark, root), start, end)
     return expand_footprints(cumulative, members)
 
 
 def forecast_daily_increments(spark, root):
+    """Daily forecast rain per AOI, issue and member, all-zero members removed."""
     members, cumulative = _forecast_chain(_t(spark, root))
     return expand_footprints(fc.daily_increments(cumulative), members)
 
 
 def forecast_dropped_members(spark, root):
+    """Audit of ensemble members removed because every increment is exactly zero."""
     members, cumulative = _forecast_chain(_t(spark, root))
     return expand_footprints(fc.dropped_members(cumulative), members)
 
 
 def forecast_ensemble_mean(spark, root):
+    """Mean daily forecast rain over surviving members per AOI, issue and step."""
     members, cumulative = _forecast_chain(_t(spark, root))
     return expand_footprints(fc.ensemble_mean(fc.daily_increments(cumulative)), members)
 
 
 def forecast_lead_months(spark, root):
+    """Forecast totals of the first seven valid months of each issue, ranked as leads."""
     members, cumulative = _forecast_chain(_t(spark, root))
     return expand_footprints(fc.lead_months(fc.ensemble_mean(fc.daily_increments(cumulative))), members)
 
 
 def aoi_forecast_baseline(spark, root, start=fc.FORECAST_BASELINE_START, end=fc.FORECAST_BASELINE_END):
+    """Per AOI, issue month and lead: statistics of forecast lead totals over the baseline period."""
     return fc.forecast_baseline(forecast_lead_months(spark, root), start, end)
 
 
 def aoi_bias_ratio(spark, root, start=rn.RAIN_BASELINE_START, end=rn.RAIN_BASELINE_END):
+    """Mean observed over mean forecast daily rain per AOI (stored, never applied)."""
     t = _t(spark, root)
     z = pr.zonal_inputs(ao.usable_aois(t.aois), t.rain, t.seasonal_forecast, t.grid(RAIN), t.grid(FORECAST))
     return fc.bias_ratio(z.daily, z.ensemble, start, end)
@@ -188,17 +213,20 @@ def _forecast_parts(spark, root, start=None, end=None):
 
 
 def spi_forecast(spark, root, start=None, end=None):
+    """Six-month forecast index per eligible AOI and observed issue month."""
     _, _, z, fc_bl, issues = _forecast_parts(spark, root, start, end)
     return fc.spi_forecast(z.leads, fc_bl, issues)
 
 
 def spi_mixed(spark, root, start=None, end=None):
+    """Index of the issue month blending the first forecast lead with observed early-month rain."""
     _, _, z, fc_bl, issues = _forecast_parts(spark, root, start, end)
     rain_bl = rn.rain_baseline(z.monthly)
     return fc.spi_mixed(z.leads, fc_bl, rain_bl, rn.early_month_totals(z.daily), issues)
 
 
 def forecast_skill_by_lead(spark, root):
+    """Hindcast check: forecast index per horizon against the observed index it forecast."""
     _, eligible, z, fc_bl, issues = _forecast_parts(spark, root)
     forecast_idx = fc.spi_forecast(z.leads, fc_bl, issues)
     backcast = rn.spi_backcast(z.monthly, rn.rain_baseline(z.monthly), eligible)
@@ -209,12 +237,14 @@ def forecast_skill_by_lead(spark, root):
 
 
 def precipitation_events(spark, root, start=pr.PRECIP_START, end=pr.PRECIP_END, include=pr.INCLUDE_ALL):
+    """The precipitation flow: observed, mixed and forecast indices as dated events."""
     t = _t(spark, root)
     idx = pr.precipitation_indices(t.aois, t.rain, t.seasonal_forecast, t.grid(RAIN), t.grid(FORECAST), start, end, include)
     return pr.precipitation_events(idx)
 
 
 def precipitation_campaign_resume(spark, root, region=geo.DEFAULT_REGION, offset=1000):
+    """Events a campaign over the targets past ``offset`` produces (see plans.campaign)."""
     from hydrolens.plans import campaign
 
     t = _t(spark, root)
@@ -225,32 +255,38 @@ def precipitation_campaign_resume(spark, root, region=geo.DEFAULT_REGION, offset
 
 
 def baseline_properties_json(spark, root):
+    """Rain and forecast baselines nested into the JSON shapes the flows read."""
     t = _t(spark, root)
     z = pr.zonal_inputs(ao.usable_aois(t.aois), t.rain, t.seasonal_forecast, t.grid(RAIN), t.grid(FORECAST))
     return props.baseline_properties(rn.rain_baseline(z.monthly), fc.forecast_baseline(z.leads))
 
 
 def baseline_properties_unnest(spark, root):
+    """Nested baseline properties read back into rows."""
     return props.unnest_baselines(baseline_properties_json(spark, root))
 
 
 def rain_baseline_refresh(spark, root, region=geo.DEFAULT_REGION):
+    """Catalogue properties with CHIRPS_SPI set for every campaign target."""
     t = _t(spark, root)
     return bl.rain_baseline_refresh(t.aois, t.rain, t.grid(RAIN), region).select("aoi_id", "properties")
 
 
 def bias_ratio_refresh(spark, root, region=geo.DEFAULT_REGION):
+    """Catalogue properties with seas2chirps set for every campaign target."""
     t = _t(spark, root)
     out = bl.bias_ratio_refresh(t.aois, t.rain, t.seasonal_forecast, t.grid(RAIN), t.grid(FORECAST), region)
     return out.select("aoi_id", "properties")
 
 
 def forecast_baseline_refresh(spark, root, region=geo.DEFAULT_REGION):
+    """Catalogue properties with SEAS_SPI set for every campaign target."""
     t = _t(spark, root)
     return bl.forecast_baseline_refresh(t.aois, t.seasonal_forecast, t.grid(FORECAST), region).select("aoi_id", "properties")
 
 
 def baseline_refresh_all(spark, root, region=geo.DEFAULT_REGION):
+    """All three baseline keys set in one pass over both cubes."""
     t = _t(spark, root)
     out = bl.baseline_refresh_all(t.aois, t.rain, t.seasonal_forecast, t.grid(RAIN), t.grid(FORECAST), region)
     return out.select("aoi_id", "properties")
@@ -260,26 +296,32 @@ def baseline_refresh_all(spark, root, region=geo.DEFAULT_REGION):
 
 
 def scene_catalog_ingest(spark, root):
+    """One clean row per valid catalogued scene."""
     return ingest.clean_scene_catalogue(_t(spark, root).scenes)
 
 
 def rain_cube_ingest(spark, root):
+    """The rain cube cleaned for landing by year."""
     return ingest.clean_rain_cube(_t(spark, root).rain)
 
 
 def forecast_cube_ingest(spark, root):
+    """The forecast cube cleaned for landing by issue year."""
     return ingest.clean_forecast_cube(_t(spark, root).seasonal_forecast)
 
 
 def event_posts_ingest(spark, root):
+    """Validated, de-duplicated posted events."""
     return posts.ingest_posts(_t(spark, root).event_posts)
 
 
 def latest_aoi_indicators(spark, root):
+    """Latest event of each label for every AOI (dashboard view)."""
     return ev.latest_by_label(event_posts_ingest(spark, root))
 
 
 def event_arrival_latency(spark, root):
+    """Approximate delay percentiles between event dates and arrival, per label and year."""
     return ev.arrival_latency(event_posts_ingest(spark, root))
 
 
@@ -287,29 +329,35 @@ def event_arrival_latency(spark, root):
 
 
 def aoi_scene_matches(spark, root):
+    """AOI/scene pairs whose boxes overlap."""
     t = _t(spark, root)
     return im.scene_matches(t.aois, t.scenes)
 
 
 def scene_search(spark, root, collection=im.SENTINEL2, start=None, end=None, cloud_cover=None, platforms=None, max_items=None):
+    """Catalogue search for one collection, optionally capped per AOI."""
     t = _t(spark, root)
     return im.search_scenes(t.aois, t.scenes, collection, start, end, cloud_cover, platforms, max_items)
 
 
 def water_scene_selection(spark, root, constellation="sentinel-2"):
+    """Scenes allowed for water mapping of one constellation."""
     return im.water_scenes(_t(spark, root).scenes, constellation)
 
 
 def clip_scene_pixels(spark, root):
+    """Pixels of every matched scene inside the AOI box."""
     t = _t(spark, root)
     return im.scene_pixels(t.aois, t.scenes, t.pixels)
 
 
 def pixel_ndvi(spark, root):
+    """NDVI of every clipped pixel."""
     return im.pixel_ndvi(clip_scene_pixels(spark, root))
 
 
 def scene_ndvi_means(spark, root):
+    """Mean NDVI per AOI and acquisition, 0 without valid pixels."""
     t = _t(spark, root)
     bounds = ao.aoi_bounds(t.aois)
     catalogue = im.clean_scenes(t.scenes)
@@ -319,12 +367,14 @@ def scene_ndvi_means(spark, root):
 
 
 def pixel_soil_moisture(spark, root, start=None, end=None, orbit_state="all"):
+    """Relative soil moisture of every clipped radar pixel."""
     t = _t(spark, root)
     _, moisture = fl.soil_moisture_pixels(ao.usable_aois(t.aois), t.scenes, t.pixels, start, end, orbit_state)
     return moisture
 
 
 def scene_water_pixels(spark, root):
+    """Water pixels per AOI and optical acquisition with the default rule."""
     t = _t(spark, root)
     bounds = ao.aoi_bounds(t.aois)
     optical = im.clean_scenes(t.scenes).filter(F.col("collection").isin(*im.OPTICAL))
@@ -333,29 +383,35 @@ def scene_water_pixels(spark, root):
 
 
 def image_patches(spark, root, size=pt.PATCH_SIZE):
+    """Dense square patches of every clipped image, for batch inference."""
     return pt.tile_patches(clip_scene_pixels(spark, root), size)
 
 
 def patch_mosaic(spark, root, size=pt.PATCH_SIZE):
+    """Per-pixel rows reassembled from the patches."""
     return pt.mosaic_patches(image_patches(spark, root, size), size)
 
 
 def ndvi_events(spark, root, collection=im.SENTINEL2, start=None, end=None):
+    """The vegetation flow: mean NDVI per AOI and acquisition as dated events."""
     t = _t(spark, root)
     return fl.ndvi_events(t.aois, t.scenes, t.pixels, None, collection, start, end)
 
 
 def soil_moisture_events(spark, root, start=None, end=None, orbit_state="all"):
+    """The soil-moisture flow: mean relative moisture per radar acquisition as dated events."""
     t = _t(spark, root)
     return fl.soil_moisture_events(t.aois, t.scenes, t.pixels, None, start, end, orbit_state)
 
 
 def water_extent_events(spark, root, constellation="sentinel-2", start=None, end=None):
+    """The water flow: water pixels per acquisition of one constellation as dated events."""
     t = _t(spark, root)
     return fl.water_extent_events(t.aois, t.scenes, t.pixels, constellation, None, start, end)
 
 
 def water_segmentation_model(spark, root):
+    """Water pixels per acquisition from a caller's segmentation model (a linear example here)."""
     from hydrolens.plans.models import linear_water_model
 
     t = _t(spark, root)
@@ -366,12 +422,14 @@ def water_segmentation_model(spark, root):
 
 
 def water_extent_monthly(spark, root):
+    """Monthly surface-water summary per AOI and constellation."""
     t = _t(spark, root)
     water = fl.water_extent_events(t.aois, t.scenes, t.pixels, list(im.WATER_RULES))
     return panels.water_monthly(water)
 
 
 def aoi_scene_coverage(spark, root):
+    """Matched scenes and mean cloud cover per AOI, collection and month."""
     t = _t(spark, root)
     catalogue = im.clean_scenes(t.scenes)
     pairs = im.match_scenes(ao.aoi_bounds(t.aois), catalogue)
@@ -379,15 +437,18 @@ def aoi_scene_coverage(spark, root):
 
 
 def approx_scene_counts(spark, root):
+    """Approximate distinct scenes and acquisition dates matched to each AOI."""
     t = _t(spark, root)
     return im.approx_scene_counts(im.scene_matches(t.aois, t.scenes))
 
 
 def ndvi_monthly_anomaly(spark, root):
+    """Monthly mean NDVI per AOI as a z-score against the same calendar month in other years."""
     return panels.ndvi_anomaly(ndvi_events(spark, root))
 
 
 def aoi_monthly_panel(spark, root):
+    """Monthly risk panel per AOI: rainfall index, vegetation, soil moisture and water extent."""
     t = _t(spark, root)
     return panels.monthly_panel(
         spi_backcast(spark, root),
@@ -398,6 +459,7 @@ def aoi_monthly_panel(spark, root):
 
 
 def water_body_components(spark, root):
+    """Number and largest size of connected water bodies per AOI acquisition."""
     from hydrolens.functions.indices import is_water
     from hydrolens.operators.components import water_bodies
 
@@ -419,6 +481,7 @@ def _run(query) -> None:
 
 
 def event_posts_stream_ingest(spark, root):
+    """The posted-event ingest run as a checkpointed stream over the posts table."""
     from hydrolens.session import scratch_path
     from hydrolens.streaming import jobs as st
 
@@ -428,6 +491,7 @@ def event_posts_stream_ingest(spark, root):
 
 
 def ndvi_events_streaming(spark, root):
+    """Vegetation events produced by a stream over the scene catalogue."""
     from hydrolens.session import scratch_path
     from hydrolens.streaming import jobs as st
 
@@ -438,6 +502,7 @@ def ndvi_events_streaming(spark, root):
 
 
 def spi_backcast_streaming(spark, root):
+    """Observed index kept current by a stream over the rain cube."""
     from hydrolens.session import scratch_path
     from hydrolens.streaming import jobs as st
 
