@@ -43,10 +43,6 @@ def clean_scenes(scenes: DataFrame) -> DataFrame:
     return scenes.dropDuplicates(["scene_id"]).withColumn("cloud_cover", nan_to_null(F.col("cloud_cover")))
 
 
-def clean_pixels(pixels: DataFrame) -> DataFrame:
-    return pixels.dropDuplicates(["scene_id", "px", "py"])
-
-
 def _bin(c: Column, size: float) -> Column:
     return F.floor(c / F.lit(size)).cast("long")
 
