@@ -83,9 +83,8 @@ def all_sql() -> dict[str, str]:
         ),
         "rain_window": """SELECT DISTINCT r.date, r.ix, r.iy, CASE WHEN isnan(r.precip) THEN NULL ELSE r.precip END AS precip
                FROM rain r, (SELECT * FROM grid_specs WHERE cube = 'rain') g
-               WHERE r.date BETWEEN DATE '2015-01-01' AND DATE '2015-12-31'
-                 AND g.x0 + r.ix * g.dx < 10.25 AND g.x0 + (r.ix + 1) * g.dx > 10.0
-                 AND g.y0 + r.iy * g.dy < -11.9 AND g.y0 + (r.iy + 1) * g.dy > -12.0""",
+               WHERE g.x0 + r.ix * g.dx < 180 AND g.x0 + (r.ix + 1) * g.dx > -180
+                 AND g.y0 + r.iy * g.dy < 90 AND g.y0 + (r.iy + 1) * g.dy > -90""",
         "aoi_forecast_cumulative": _q(_FC_BASE, "SELECT * FROM cumulative"),
         "forecast_daily_increments": _q(_FC_BASE + (FORECAST_INCREMENTS,), "SELECT * FROM increments"),
         "forecast_dropped_members": _q(

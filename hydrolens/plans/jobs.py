@@ -122,7 +122,7 @@ def spi_backcast(spark, root, start=None, end=None):
     return rn.observed_spi(t.aois, t.rain, cell_weights(eligible, t.grid(RAIN)), start, end)
 
 
-def rain_window(spark, root, start="2015-01-01", end="2015-12-31", box=(10.0, -12.0, 10.25, -11.9)):
+def rain_window(spark, root, start=None, end=None, box=(-180.0, -90.0, 180.0, 90.0)):
     """Cleaned date and box slice of the rain cube for ad hoc analysis."""
     t = _t(spark, root)
     return rn.cell_window(t.rain, t.grid(RAIN), start, end, box)
