@@ -8,7 +8,8 @@ windows and joins are spelled out. The tests compare every job listed here with
 
 from __future__ import annotations
 
-from hydrolens.operators.aoi_sql import AOI_BOUNDS, CENTROIDS, ELIGIBLE_AOIS, RING_EDGES, USABLE_AOIS
+from hydrolens.functions.geometry import DEFAULT_REGION
+from hydrolens.operators.aoi_sql import AOI_BOUNDS, CENTROIDS, ELIGIBLE_AOIS, IN_REGION, RING_EDGES, TARGETS, USABLE_AOIS
 from hydrolens.operators.forecast_sql import (
     ENSEMBLE,
     FORECAST_BASELINE,
@@ -52,6 +53,11 @@ def _q(ctes: tuple[str, ...], select: str) -> str:
 _IMG = (USABLE_AOIS, AOI_BOUNDS, SCENES_CLEAN, MATCHES)
 
 
+def _region(points=DEFAULT_REGION) -> str:
+    values = ", ".join(f"({i}, {float(x)!r}, {float(y)!r})" for i, (x, y) in enumerate(points, start=1))
+    return IN_REGION.format(region=values)
+
+
 def all_sql() -> dict[str, str]:
     """Job name to the SQL stating its result."""
     water = "coalesce((green - nir) / nullif(green + nir, 0) > 0, false)"
@@ -197,6 +203,10 @@ def all_sql() -> dict[str, str]:
                            FROM water_events WHERE constellation = 'sentinel-2'
                ) GROUP BY aoi_id, month_start""",
         ),
+        "aois_in_region": _with(USABLE_AOIS, RING_EDGES, _region()) + "\nSELECT aoi_id FROM in_region",
+        "target_aois": _with(USABLE_AOIS, RING_EDGES, _region(), TARGETS) + "\nSELECT * FROM targets",
+        "aoi_page": _with(USABLE_AOIS, RING_EDGES, _region(), TARGETS)
+        + "\nSELECT aoi_id, row_number() OVER (ORDER BY aoi_id) - 1 AS pos FROM (SELECT DISTINCT aoi_id FROM targets)",
         "aoi_validation_report": """SELECT aoi_id, CASE
                WHEN geom_type IS NULL OR geom_type NOT IN ('Polygon', 'MultiPolygon', 'Point') THEN 'bad_type'
                WHEN polygons IS NULL THEN 'missing_geometry'

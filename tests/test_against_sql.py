@@ -48,6 +48,9 @@ KEYS = {
     "spi_forecast": ["aoi_id", "issue_date"],
     "forecast_skill_by_lead": ["aoi_id", "horizon"],
     "aoi_monthly_panel": ["aoi_id", "month_start"],
+    "aois_in_region": ["aoi_id"],
+    "target_aois": ["aoi_id", "kind"],
+    "aoi_page": ["aoi_id"],
 }
 
 JSON_COLUMNS = {"ndvi_events": ["keyed_values"], "soil_moisture_events": ["keyed_values"], "water_extent_events": ["keyed_values"]}
