@@ -51,3 +51,11 @@ backcast AS (
     LEFT JOIN rain_bl b ON b.aoi_id = m.aoi_id AND b.month = month(m.month_start)
   ) m
 )"""
+
+
+# Monthly totals of the days inside the precipitation flow's window (1993 to 2020).
+WINDOW_MONTHLY = """
+wmonthly AS (
+  SELECT aoi_id, CAST(date_trunc('month', date) AS DATE) AS month_start, coalesce(sum(precip), 0) AS tp
+  FROM daily WHERE date BETWEEN DATE '1993-01-01' AND DATE '2020-12-31' GROUP BY ALL
+)"""

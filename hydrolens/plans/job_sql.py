@@ -29,7 +29,15 @@ from hydrolens.operators.imagery_sql import (
     SCENES_CLEAN,
     WATER_EVENTS,
 )
-from hydrolens.operators.rain_sql import BACKCAST, CLEAN_RAIN, DAILY_RAIN, EARLY_RAIN, MONTHLY_RAIN, RAIN_BASELINE
+from hydrolens.operators.rain_sql import (
+    BACKCAST,
+    CLEAN_RAIN,
+    DAILY_RAIN,
+    EARLY_RAIN,
+    MONTHLY_RAIN,
+    RAIN_BASELINE,
+    WINDOW_MONTHLY,
+)
 
 
 def _with(*ctes: str) -> str:
@@ -58,6 +66,30 @@ def _region(points=DEFAULT_REGION) -> str:
     return IN_REGION.format(region=values)
 
 
+def _in_window(cte: str) -> str:
+    """The same expression over the window's monthly totals instead of the whole record."""
+    return cte.replace("FROM monthly m JOIN", "FROM wmonthly m JOIN").replace("JOIN monthly mo ON", "JOIN wmonthly mo ON")
+
+
+PRECIPITATION_EVENTS = """
+SELECT ['total_precipitation'] AS labels, w.aoi_id, w.month_start AS datetime, w.spi AS chirps_spi_actual,
+       w.mixed_spi, f.forecast_spi,
+       CASE WHEN f.forecast_spi IS NULL THEN base
+            WHEN base = '{}' THEN '{"FORECAST_SPI":' || to_json(f.forecast_spi) || '}'
+            ELSE rtrim(base, '}') || ',"FORECAST_SPI":' || to_json(f.forecast_spi) || '}' END AS keyed_values
+FROM (
+  SELECT w.*, b.spi, x.mixed_spi,
+         CAST(json_merge_patch('{}', json_object('CHIRPS_SPI_actual', b.spi, 'MIXED_SPI', x.mixed_spi)) AS VARCHAR) AS base
+  FROM wmonthly w JOIN eligible e USING (aoi_id)
+  LEFT JOIN backcast b ON b.aoi_id = w.aoi_id AND b.month_start = w.month_start
+  LEFT JOIN mixed x ON x.aoi_id = w.aoi_id AND x.issue_date = w.month_start
+) w
+LEFT JOIN (
+  SELECT aoi_id, issue_date, map_from_entries(list(struct_pack(k := lead - 1, v := z) ORDER BY lead)) AS forecast_spi
+  FROM fc_scores GROUP BY aoi_id, issue_date
+) f ON f.aoi_id = w.aoi_id AND f.issue_date = w.month_start"""
+
+
 def all_sql() -> dict[str, str]:
     """Job name to the SQL stating its result."""
     water = "coalesce((green - nir) / nullif(green + nir, 0) > 0, false)"
@@ -203,6 +235,12 @@ def all_sql() -> dict[str, str]:
                            FROM water_events WHERE constellation = 'sentinel-2'
                ) GROUP BY aoi_id, month_start""",
         ),
+        "precipitation_events": _q(
+            _RAIN_BASE
+            + (WINDOW_MONTHLY, ELIGIBLE_AOIS, RAIN_BASELINE, _in_window(BACKCAST), EARLY_RAIN, "{w_f}", FORECAST_CUMULATIVE,
+               FORECAST_INCREMENTS, ENSEMBLE, LEADS, FORECAST_BASELINE, _in_window(MIXED), _in_window(FORECAST_SCORES)),
+            PRECIPITATION_EVENTS,
+        ),
         "aois_in_region": _with(USABLE_AOIS, RING_EDGES, _region()) + "\nSELECT aoi_id FROM in_region",
         "target_aois": _with(USABLE_AOIS, RING_EDGES, _region(), TARGETS) + "\nSELECT * FROM targets",
         "aoi_page": _with(USABLE_AOIS, RING_EDGES, _region(), TARGETS)

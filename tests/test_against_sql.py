@@ -51,9 +51,10 @@ KEYS = {
     "aois_in_region": ["aoi_id"],
     "target_aois": ["aoi_id", "kind"],
     "aoi_page": ["aoi_id"],
+    "precipitation_events": ["aoi_id", "datetime"],
 }
 
-JSON_COLUMNS = {"ndvi_events": ["keyed_values"], "soil_moisture_events": ["keyed_values"], "water_extent_events": ["keyed_values"]}
+JSON_COLUMNS = {"precipitation_events": ["keyed_values"], "ndvi_events": ["keyed_values"], "soil_moisture_events": ["keyed_values"], "water_extent_events": ["keyed_values"]}
 
 SQL = job_sql.all_sql()
 
