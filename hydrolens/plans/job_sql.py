@@ -38,6 +38,7 @@ from hydrolens.operators.rain_sql import (
     RAIN_BASELINE,
     WINDOW_MONTHLY,
 )
+from hydrolens.sources.posts_sql import INGESTED_POSTS, LATEST_INDICATORS, TYPED_POSTS
 
 
 def _with(*ctes: str) -> str:
@@ -241,6 +242,8 @@ def all_sql() -> dict[str, str]:
                FORECAST_INCREMENTS, ENSEMBLE, LEADS, FORECAST_BASELINE, _in_window(MIXED), _in_window(FORECAST_SCORES)),
             PRECIPITATION_EVENTS,
         ),
+        "event_posts_ingest": _with(TYPED_POSTS, INGESTED_POSTS) + "\nSELECT * FROM ingested_posts",
+        "latest_aoi_indicators": _with(TYPED_POSTS, INGESTED_POSTS, LATEST_INDICATORS) + "\nSELECT * FROM latest_indicators",
         "aois_in_region": _with(USABLE_AOIS, RING_EDGES, _region()) + "\nSELECT aoi_id FROM in_region",
         "target_aois": _with(USABLE_AOIS, RING_EDGES, _region(), TARGETS) + "\nSELECT * FROM targets",
         "aoi_page": _with(USABLE_AOIS, RING_EDGES, _region(), TARGETS)

@@ -52,9 +52,11 @@ KEYS = {
     "target_aois": ["aoi_id", "kind"],
     "aoi_page": ["aoi_id"],
     "precipitation_events": ["aoi_id", "datetime"],
+    "event_posts_ingest": ["post_id"],
+    "latest_aoi_indicators": ["aoi_id", "label"],
 }
 
-JSON_COLUMNS = {"precipitation_events": ["keyed_values"], "ndvi_events": ["keyed_values"], "soil_moisture_events": ["keyed_values"], "water_extent_events": ["keyed_values"]}
+JSON_COLUMNS = {"event_posts_ingest": ["keyed_values"], "latest_aoi_indicators": ["keyed_values"], "precipitation_events": ["keyed_values"], "ndvi_events": ["keyed_values"], "soil_moisture_events": ["keyed_values"], "water_extent_events": ["keyed_values"]}
 
 SQL = job_sql.all_sql()
 
