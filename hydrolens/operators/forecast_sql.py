@@ -100,3 +100,18 @@ fc_scores AS (
     WHERE l.lead BETWEEN 2 AND 7
   ) l
 )"""
+
+
+# Forecast baselines nested as {issue month: {stat: {lead "1.0".."7.0": value}}} per AOI.
+SEAS_SPI_JSON = """
+seas_json AS (
+  SELECT aoi_id, to_json(map_from_entries(list(struct_pack(k := CAST(issue_month AS VARCHAR), v := stats) ORDER BY issue_month))) AS seas_spi
+  FROM (
+    SELECT aoi_id, issue_month, json_object(
+             'mean', map_from_entries(list(struct_pack(k := CAST(lead AS VARCHAR) || '.0', v := mean) ORDER BY lead)),
+             'std', map_from_entries(list(struct_pack(k := CAST(lead AS VARCHAR) || '.0', v := std) ORDER BY lead)),
+             'min', map_from_entries(list(struct_pack(k := CAST(lead AS VARCHAR) || '.0', v := min) ORDER BY lead)),
+             'max', map_from_entries(list(struct_pack(k := CAST(lead AS VARCHAR) || '.0', v := max) ORDER BY lead))) AS stats
+    FROM fc_bl GROUP BY aoi_id, issue_month
+  ) GROUP BY aoi_id
+)"""

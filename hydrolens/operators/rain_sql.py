@@ -59,3 +59,16 @@ wmonthly AS (
   SELECT aoi_id, CAST(date_trunc('month', date) AS DATE) AS month_start, coalesce(sum(precip), 0) AS tp
   FROM daily WHERE date BETWEEN DATE '1993-01-01' AND DATE '2020-12-31' GROUP BY ALL
 )"""
+
+
+# Rain baselines nested as {stat: {month "1".."12": value}} per AOI.
+CHIRPS_SPI_JSON = """
+chirps_json AS (
+  SELECT aoi_id, CAST(json_object(
+           'mean', map_from_entries(list(struct_pack(k := CAST(month AS VARCHAR), v := mean) ORDER BY month)),
+           'std', map_from_entries(list(struct_pack(k := CAST(month AS VARCHAR), v := std) ORDER BY month)),
+           'median', map_from_entries(list(struct_pack(k := CAST(month AS VARCHAR), v := median) ORDER BY month)),
+           'max', map_from_entries(list(struct_pack(k := CAST(month AS VARCHAR), v := max) ORDER BY month)),
+           'min', map_from_entries(list(struct_pack(k := CAST(month AS VARCHAR), v := min) ORDER BY month))) AS VARCHAR) AS chirps_spi
+  FROM rain_bl GROUP BY aoi_id
+)"""

@@ -18,6 +18,7 @@ from hydrolens.operators.forecast_sql import (
     FORECAST_SCORES,
     LEADS,
     MIXED,
+    SEAS_SPI_JSON,
 )
 from hydrolens.operators.grid_sql import CELL_WEIGHTS
 from hydrolens.operators.imagery_sql import (
@@ -31,6 +32,7 @@ from hydrolens.operators.imagery_sql import (
 )
 from hydrolens.operators.rain_sql import (
     BACKCAST,
+    CHIRPS_SPI_JSON,
     CLEAN_RAIN,
     DAILY_RAIN,
     EARLY_RAIN,
@@ -244,6 +246,12 @@ def all_sql() -> dict[str, str]:
         ),
         "event_posts_ingest": _with(TYPED_POSTS, INGESTED_POSTS) + "\nSELECT * FROM ingested_posts",
         "latest_aoi_indicators": _with(TYPED_POSTS, INGESTED_POSTS, LATEST_INDICATORS) + "\nSELECT * FROM latest_indicators",
+        "baseline_properties_json": _q(
+            (USABLE_AOIS, AOI_BOUNDS, "{w_r}", CLEAN_RAIN, DAILY_RAIN, MONTHLY_RAIN, RAIN_BASELINE, CHIRPS_SPI_JSON,
+             "{w_f}", FORECAST_CUMULATIVE, FORECAST_INCREMENTS, ENSEMBLE, LEADS, FORECAST_BASELINE, SEAS_SPI_JSON),
+            """SELECT aoi_id, c.chirps_spi, CAST(s.seas_spi AS VARCHAR) AS seas_spi
+               FROM chirps_json c FULL OUTER JOIN seas_json s USING (aoi_id)""",
+        ),
         "aois_in_region": _with(USABLE_AOIS, RING_EDGES, _region()) + "\nSELECT aoi_id FROM in_region",
         "target_aois": _with(USABLE_AOIS, RING_EDGES, _region(), TARGETS) + "\nSELECT * FROM targets",
         "aoi_page": _with(USABLE_AOIS, RING_EDGES, _region(), TARGETS)

@@ -54,9 +54,10 @@ KEYS = {
     "precipitation_events": ["aoi_id", "datetime"],
     "event_posts_ingest": ["post_id"],
     "latest_aoi_indicators": ["aoi_id", "label"],
+    "baseline_properties_json": ["aoi_id"],
 }
 
-JSON_COLUMNS = {"event_posts_ingest": ["keyed_values"], "latest_aoi_indicators": ["keyed_values"], "precipitation_events": ["keyed_values"], "ndvi_events": ["keyed_values"], "soil_moisture_events": ["keyed_values"], "water_extent_events": ["keyed_values"]}
+JSON_COLUMNS = {"baseline_properties_json": ["chirps_spi", "seas_spi"], "event_posts_ingest": ["keyed_values"], "latest_aoi_indicators": ["keyed_values"], "precipitation_events": ["keyed_values"], "ndvi_events": ["keyed_values"], "soil_moisture_events": ["keyed_values"], "water_extent_events": ["keyed_values"]}
 
 SQL = job_sql.all_sql()
 
