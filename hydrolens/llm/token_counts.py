@@ -29,8 +29,9 @@ PRE_TOKEN = (
 _PLAIN = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\w\s]|_)+|\s+(?!\S)|\s+").findall
 _FULL = regex.compile(PRE_TOKEN).findall
 _DIFFER = re.compile(
-    "[\x1c-\x1f" + "".join(c for c in map(chr, range(0x80, 0x110000)) if unicodedata.category(c) in ("No", "Nl")) + "]"
+    "[\x1c-\x1f" + "".join(c for c in map(chr, range(0x80, 0x10000)) if unicodedata.category(c) in ("No", "Nl")) + "]"
 ).search
+_ASTRAL = re.compile("[\U00010000-\U0010ffff]").search
 #: Piece counts kept per worker; a full table is emptied, which costs time but no correctness.
 KEPT_PRE_TOKENS = 1_500_000
 
@@ -39,7 +40,7 @@ TEXTS_AT_ONCE = 100
 
 def pre_tokens(text: str) -> list[str]:
     """The parts of a text that a byte-level BPE never merges across."""
-    return _PLAIN(text) if text.isascii() and text.isprintable() or not _DIFFER(text) else _FULL(text)
+    return _FULL(text) if _DIFFER(text) or _ASTRAL(text) else _PLAIN(text)
 
 
 class PieceCounter:
