@@ -64,7 +64,7 @@ class PieceCounter:
         """Encode the pre-tokens not seen yet, each once."""
         if len(self.pieces) > KEPT_PRE_TOKENS:
             self.pieces.clear()
-        new = list(pre_tokens - self.pieces.keys())
+        new = list(pre_tokens.difference(self.pieces))
         for at in range(0, len(new), 10_000):
             part = new[at : at + 10_000]
             self.pieces.update(zip(part, map(len, self.tokenizer.encode_batch_fast(part, add_special_tokens=False))))
