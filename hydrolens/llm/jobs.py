@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hydrolens.llm import token_counts, toxicity
+from hydrolens.llm import decontaminate, licences, page_text, token_counts, toxicity
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -30,7 +30,22 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def page_main_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The article text of each web page."""
+    return page_text.extract_main_text(table(spark, root, "pages"))
+
+
 def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
     """Bytes and byte-level BPE tokens of each document, and whether it exceeds 1,024 tokens."""
     docs = table(spark, root, "documents").select("doc_id", "text")
     return token_counts.count_tokens(docs, tokenizer_path("byte_bpe_50k.json")).drop("text")
+
+
+def document_licences(spark: SparkSession, root: str) -> DataFrame:
+    """The licence notices found in each document."""
+    return licences.find_licences(table(spark, root, "documents").select("doc_id", "text"))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents contain passages of benchmark items, and of which."""
+    return decontaminate.mark_leaks(table(spark, root, "documents").select("doc_id", "text"), table(spark, root, "benchmark"))
