@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hydrolens.llm import decontaminate, licences, page_text, token_counts, toxicity
+from hydrolens.llm import decontaminate, licences, neighbours, page_text, pieces, token_counts, toxicity
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -49,3 +49,14 @@ def document_licences(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Which documents contain passages of benchmark items, and of which."""
     return decontaminate.mark_leaks(table(spark, root, "documents").select("doc_id", "text"), table(spark, root, "benchmark"))
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The ten nearest other vectors of every hundredth embedding."""
+    vectors = table(spark, root, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 100 == 0), 10)
+
+
+def document_pieces(spark: SparkSession, root: str) -> DataFrame:
+    """A sampled subword segmentation of each document, checked by decoding it."""
+    return pieces.encode_texts(table(spark, root, "documents"), tokenizer_path("piece_bpe_32k.model"))

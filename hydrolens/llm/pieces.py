@@ -71,6 +71,8 @@ class PieceLattice:
         self.hashes = coded[order]
         if (self.hashes[1:] == self.hashes[:-1]).any():
             raise ValueError(f"{path}: two pieces share a hash")
+        self.maybe = np.zeros(1 << 20, bool)  # by the first bits of a hash: whether any piece has them
+        self.maybe[self.hashes >> np.uint64(44)] = True
         ids, weights = zip(*self.weight.values())
         self.ids, self.weights = np.array(ids)[order], np.array(weights)[order]
 
@@ -107,12 +109,15 @@ class PieceLattice:
         coded = np.ones((n, width), np.uint64)
         for size in range(1, most + 1):
             coded = coded[:, : width - size + 1] * np.uint64(FACTOR) + letters[:, size - 1 :]
-            near = np.minimum(np.searchsorted(self.hashes, coded), len(self.hashes) - 1)
-            known = (self.hashes[near] == coded) & inside[:, size - 1 :]
-            weight[size - 1 :, :, size - 1] = np.where(known, self.weights[near], 0).T
-            piece[size - 1 :, :, size - 1] = self.ids[near].T
+            word, letter = np.nonzero(self.maybe[coded >> np.uint64(44)] & inside[:, size - 1 :])
+            found = coded[word, letter]
+            near = np.minimum(np.searchsorted(self.hashes, found), len(self.hashes) - 1)
+            true = self.hashes[near] == found
+            word, letter, near = word[true], letter[true] + size - 1, near[true]
+            weight[letter, word, size - 1] = self.weights[near]
+            piece[letter, word, size - 1] = self.ids[near]
             if size == 1:  # letters outside the vocabulary are written as bytes
-                word, letter = np.nonzero(inside & ~known)
+                word, letter = np.nonzero(inside & (weight[:, :, 0].T == 0))
                 code = letters[word, letter].astype(np.int64)
                 n_bytes = 1 + (code > 0x7F) + (code > 0x7FF) + (code > 0xFFFF)
                 weight[letter, word, 0] = self.least**n_bytes
