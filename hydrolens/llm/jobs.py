@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hydrolens.llm import decontaminate, licences, neighbours, page_text, pieces, token_counts, toxicity
+from hydrolens.llm import decontaminate, licences, near_dedup, neighbours, page_text, pieces, token_counts, toxicity
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -60,3 +60,8 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
 def document_pieces(spark: SparkSession, root: str) -> DataFrame:
     """A sampled subword segmentation of each document, checked by decoding it."""
     return pieces.encode_texts(table(spark, root, "documents"), tokenizer_path("piece_bpe_32k.model"))
+
+
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share 80 percent of their word pairs, and the one of each to keep."""
+    return near_dedup.near_duplicates(table(spark, root, "documents"), size=2)
