@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hydrolens.llm import decontaminate, licences, near_dedup, neighbours, page_text, pieces, token_counts, toxicity
+from hydrolens.llm import decontaminate, licences, near_dedup, neighbours, page_text, pieces, repeats, token_counts, toxicity
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -65,3 +65,10 @@ def document_pieces(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share 80 percent of their word pairs, and the one of each to keep."""
     return near_dedup.near_duplicates(table(spark, root, "documents"), size=2)
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Words of each document, how many lie in passages repeated elsewhere, and a digest of the rest."""
+    left = repeats.remove_repeats(table(spark, root, "documents").select("doc_id", "text"))
+    words = F.filter(F.split(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+"), lambda w: w != "")
+    return left.select("doc_id", "n_words", "n_removed", F.sha2(F.array_join(words, " "), 256).alias("kept_sha256"))
