@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hydrolens.llm import decontaminate, licences, near_dedup, neighbours, page_text, pieces, repeats, token_counts, toxicity
+from hydrolens.llm import decontaminate, licences, lm_scores, near_dedup, neighbours, page_text, pieces, repeats, token_counts, toxicity
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -72,3 +72,8 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     left = repeats.remove_repeats(table(spark, root, "documents").select("doc_id", "text"))
     words = F.filter(F.split(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+"), lambda w: w != "")
     return left.select("doc_id", "n_words", "n_removed", F.sha2(F.array_join(words, " "), 256).alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How predictable each document's words are from all other documents."""
+    return lm_scores.score_texts(table(spark, root, "documents"))
