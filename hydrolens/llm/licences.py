@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from hydrolens.llm.words import hashed, plain_words
 
-#: Notices by licence, in the wordings that authors use. Callers may pass a table of their own,
-#: with whole licence texts.
+#: Notices by licence, in the wordings that authors use. Callers may pass a table of their own.
 NOTICES = {
     "Apache-2.0": ("Licensed under the Apache License, Version 2.0.", "Released under the Apache License 2.0."),
     "MIT": ("Released under the MIT License.", "Licensed under the MIT License."),
@@ -26,6 +25,8 @@ NOTICES = {
 }
 #: Least Dice coefficient of a match.
 LEAST_DICE = 0.8
+#: Word pairs of notices that are broadcast; more are shuffled.
+BROADCAST_PAIRS = 2_000_000
 #: Sentences and lines; a full stop inside a version number ends nothing.
 PASSAGE_END = r"(?<=[.!?])[\x20\t]+|[\r\n]+"
 
@@ -34,37 +35,38 @@ def default_notices(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([(k, t) for k, v in NOTICES.items() for t in v], "licence string, text string")
 
 
-def _pairs(text):
-    """Distinct hashed word pairs of a text."""
-    words = hashed(plain_words(text))
-    return F.array_distinct(F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0))), lambda a, b: F.xxhash64(a, b)))
+def _pairs(texts: DataFrame, *keep: str) -> DataFrame:
+    """The columns ``keep`` and ``pairs``, the distinct hashed word pairs of ``text``."""
+    # in steps, so that each step is computed once per row
+    words = texts.select(*keep, plain_words(F.col("text")).alias("words")).select(*keep, hashed(F.col("words")).alias("words"))
+    rest = F.slice("words", 2, F.greatest(F.size("words") - 1, F.lit(0)))
+    return words.select(*keep, F.array_distinct(F.zip_with("words", rest, lambda a, b: F.when(b.isNotNull(), F.xxhash64(a, b)))).alias("pairs")).select(
+        *keep, F.array_compact("pairs").alias("pairs"))
 
 
 def find_licences(docs: DataFrame, notices: DataFrame | None = None, least: float = LEAST_DICE) -> DataFrame:
     """``doc_id``, ``licence`` and ``dice`` for every row of ``docs`` and every licence found in it.
 
-    Each passage, and each text as a whole, is compared with the templates whose number of word
-    pairs allows a Dice coefficient of ``least``. A row without any match is returned once, with a
-    null licence; so are null and empty texts. Rows that share a ``doc_id`` share the result. Each
-    passage counts for its closest template alone; ties go to the last licence by name.
+    Each sentence or line is compared with the notices whose number of word pairs allows a Dice
+    coefficient of ``least``. A notice is one sentence; longer licence texts are recognised by their
+    telling sentences. A row without any match is returned once, with a null licence; so are null
+    and empty texts. Rows that share a ``doc_id`` share the result. Each passage counts for its
+    closest notice alone; ties go to the last licence by name.
     """
     notices = default_notices(docs.sparkSession) if notices is None else notices
-    marks = (
-        notices.select("licence", _pairs(F.col("text")).alias("pairs")).distinct()
-        .select("licence", F.size("pairs").alias("m"), F.xxhash64("licence", "pairs").alias("template"), F.explode("pairs").alias("pair"))
-    )
-    low, high = notices.select(F.min(F.size(_pairs(F.col("text")))), F.max(F.size(_pairs(F.col("text"))))).first()
-    body = F.coalesce(F.col("text"), F.lit(""))
-    parts = F.split(body, PASSAGE_END)
-    passages = docs.select("doc_id", F.posexplode(F.when(F.size(parts) > 1, F.concat(parts, F.array(body))).otherwise(parts)).alias("at", "passage"))
-    longest = (high or 0) * (2 - least) / least
-    shortest = (low or 0) * least / (2 - least)
+    marks = _pairs(notices, "licence", "text").select(
+        "licence", F.size("pairs").alias("m"), F.xxhash64("licence", "text").alias("notice"), F.explode("pairs").alias("pair")).distinct()
+    known = marks.agg(F.min("m"), F.max("m"), F.count("*")).first()
+    shortest, longest = (known[0] or 0) * least / (2 - least), (known[1] or 0) * (2 - least) / least
+    if known[2] <= BROADCAST_PAIRS:
+        marks = F.broadcast(marks)
+    # outer explodes: the others add a filter that would compute the arrays twice
+    passages = docs.select("doc_id", F.posexplode_outer(F.split("text", PASSAGE_END)).alias("at", "text"))
+    sized = _pairs(passages, "doc_id", "at").select("doc_id", "at", F.size("pairs").alias("n"), "pairs")
     found = (
-        passages.where((F.length("passage") >= 2 * shortest)).select("doc_id", "at", _pairs(F.col("passage")).alias("pairs"))
-        .withColumn("n", F.size("pairs")).where(F.col("n").between(shortest, longest))
-        .select("doc_id", "at", "n", F.explode("pairs").alias("pair"))
+        sized.select("doc_id", "at", "n", F.explode_outer(F.when(F.col("n").between(shortest, longest), F.col("pairs"))).alias("pair"))
         .join(marks, "pair").where(2 * F.least("n", "m") >= least * (F.col("n") + F.col("m")))
-        .groupBy("doc_id", "at", "licence", "template", "n", "m").agg(F.count("*").alias("both"))
+        .groupBy("doc_id", "at", "licence", "notice", "n", "m").agg(F.count("*").alias("both"))
         .withColumn("dice", 2 * F.col("both") / (F.col("n") + F.col("m"))).where(F.col("dice") >= least)
         .groupBy("doc_id", "at").agg(F.max(F.struct("dice", "licence")).alias("best"))
         .groupBy(F.col("doc_id").alias("of"), F.col("best.licence").alias("licence")).agg(F.max("best.dice").alias("dice"))
