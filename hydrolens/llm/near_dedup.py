@@ -210,3 +210,12 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = PERCENT) -> D
         .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id"))
         .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)))
     )
+
+
+def drop_near_duplicates(docs: DataFrame, size: int = 5, percent: int = PERCENT) -> DataFrame:
+    """One document of each group of near duplicates, with all its columns.
+
+    Of repeated rows one stays. Documents without words, and those with a null id, all stay.
+    """
+    kept = near_duplicates(docs, size, percent).where("kept").select("doc_id").distinct()
+    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).unionByName(docs.where("doc_id is null"))
