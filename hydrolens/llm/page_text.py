@@ -25,6 +25,9 @@ SHARE = 0.5
 SHARE_IN_ARTICLE = 0.9
 #: Hosts with fewer pages than this have no template.
 LEAST_PAGES = 8
+#: Hashes of all templates together that are broadcast (about 32 MB); more are shuffled.
+BROADCAST_HASHES = 4_000_000
+SALTS = 32
 #: Enclosing elements that are looked at above a block, besides its own.
 DEPTH = 15
 
@@ -241,7 +244,12 @@ def extract_main_text(pages: DataFrame, share: float = SHARE, least_pages: int =
     rows are extracted each and count towards their host's template. Other columns are left out.
     """
     parsed = stored(parse_pages(pages), "pages")
-    rows = parsed.join(site_templates(parsed, share, least_pages), "host", "left")
+    templates = stored(site_templates(parsed, share, least_pages), "templates")
+    if (templates.agg(F.sum(F.size("template") + 4)).first()[0] or 0) <= BROADCAST_HASHES:
+        rows = parsed.join(F.broadcast(templates), "host", "left")
+    else:  # in parts, as one host may hold a third of all pages
+        parts = templates.select("host", "template", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("part"))
+        rows = parsed.withColumn("part", F.pmod(F.xxhash64("page_id", "url"), F.lit(SALTS)).cast("int")).join(parts, ["host", "part"], "left")
     own = F.filter("blocks", lambda b: ~F.coalesce(F.arrays_overlap(b["around"], F.col("template")), F.lit(False)))
     text = F.concat_ws(" ", F.transform(own, lambda b: b["text"]))
     return rows.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
