@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Letters of text whose distinct words share one forward pass; bounds a task's memory.
-LETTERS_AT_ONCE = 3_000_000
+LETTERS_AT_ONCE = 800_000
 #: Odd factor of the hash by which pieces are looked up.
 FACTOR = 0x9E3779B97F4A7C15
 _WORD = re.compile(r" *[^ \n]+|\n| +").findall
@@ -90,9 +90,9 @@ class PieceLattice:
         first = np.concatenate([[0], np.cumsum(lengths + 1)])
         edges, at = [], 0
         while at < len(order):
-            # as many words at once as fit 200,000 letters, counted at the length of the longest
+            # as many words at once as fit 100,000 letters, counted at the length of the longest
             end = at + 1
-            while end < len(order) and (end - at) * lengths[end] < 200_000:
+            while end < len(order) and (end - at) * lengths[end] < 100_000:
                 end = min(len(order), end + 500)
             edges.append(self._forward(order[at:end], first[at:end]))
             at = end
