@@ -163,21 +163,24 @@ def shared_footprints(weights: DataFrame, materialize: bool = False) -> tuple[Da
     With ``materialize`` the small per-AOI footprint table (one row per AOI) is checkpointed
     once, so both outputs read it instead of recomputing the weights.
     """
-    total = Window.partitionBy("aoi_id")
-    normalised = weights.withColumn("wn", F.col("weight") / F.sum("weight").over(total))
+    totals = weights.groupBy("aoi_id").agg(F.sum("weight").alias("whole"))
+    normalised = weights.join(totals, "aoi_id").withColumn("wn", F.col("weight") / F.col("whole"))
+    # A footprint is told by its number of cells and two independent sums over their hashes, which
+    # aggregate partially, so no row or task ever holds all cells of an AOI.
+    cell = F.xxhash64("ix", "iy", "wn")
     per_aoi = normalised.groupBy("aoi_id").agg(
-        F.array_sort(F.collect_list(F.struct("ix", "iy", "wn"))).alias("fp")
+        F.count("*").alias("cells"), F.bit_xor(cell).alias("mixed"), F.sum(cell.cast("decimal(20,0)")).alias("added")
     )
-    ids = per_aoi.groupBy("fp").agg(F.min("aoi_id").alias("fid"))
-    tagged = per_aoi.join(ids, "fp")
+    fp = ["cells", "mixed", "added"]
+    ids = per_aoi.groupBy(*fp).agg(F.min("aoi_id").alias("fid"))
+    tagged = per_aoi.join(ids, fp).select("aoi_id", "fid")
     if materialize:
         checkpoint_root(weights.sparkSession)
         tagged = tagged.checkpoint()
     members = tagged.select("aoi_id", "fid")
     footprint_weights = (
-        tagged.filter(F.col("aoi_id") == F.col("fid"))
-        .select("aoi_id", F.explode("fp").alias("c"))
-        .select("aoi_id", "c.ix", "c.iy", F.col("c.wn").alias("weight"))
+        normalised.join(tagged.filter(F.col("aoi_id") == F.col("fid")).select("aoi_id"), "aoi_id")
+        .select("aoi_id", "ix", "iy", F.col("wn").alias("weight"))
     )
     return members, footprint_weights
 

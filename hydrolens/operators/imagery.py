@@ -173,47 +173,29 @@ def water_scenes(scenes: DataFrame, constellations: str | Sequence[str]) -> Data
 
 
 def clip_pixels(
-    pairs: DataFrame, bounds: DataFrame, pixels: DataFrame, scenes: DataFrame, bin_deg: float = BIN_DEG
+    pairs: DataFrame, bounds: DataFrame, pixels: DataFrame, bin_deg: float = BIN_DEG
 ) -> DataFrame:
     """Distinct pixels of each matched scene whose centre lies in the AOI box (half-open:
     minx <= lon < maxx, miny <= lat < maxy), all bands as stored.
 
-    Only bins of the AOI box that also meet the scene footprint (widened by one bin) are keyed,
-    so a region-sized AOI does not multiply every scene by all of its bins."""
-    foot = scenes.select(
-        "scene_id",
-        (F.col("minx") - bin_deg).alias("s_minx"),
-        (F.col("miny") - bin_deg).alias("s_miny"),
-        (F.col("maxx") + bin_deg).alias("s_maxx"),
-        (F.col("maxy") + bin_deg).alias("s_maxy"),
+    The AOI boxes are keyed by the bins that the scene's pixels really fall into, wherever the
+    catalogue places the scene, so results do not depend on the bin size and a region-sized AOI
+    does not multiply every scene by all of its bins."""
+    used = pixels.select(
+        "scene_id", _bin(F.col("lon"), bin_deg).alias("bx"), _bin(F.col("lat"), bin_deg).alias("by")
+    ).distinct()
+    keyed = pairs.select("aoi_id", "scene_id").join(bounds, "aoi_id").join(used, "scene_id").filter(
+        F.col("bx").between(_bin(F.col("minx"), bin_deg), _bin(F.col("maxx"), bin_deg))
+        & F.col("by").between(_bin(F.col("miny"), bin_deg), _bin(F.col("maxy"), bin_deg))
     )
-    boxes = pairs.select("aoi_id", "scene_id").join(bounds, "aoi_id").join(foot, "scene_id")
-    keyed = boxes.select(
-        "aoi_id",
-        "scene_id",
-        "minx",
-        "miny",
-        "maxx",
-        "maxy",
-        F.explode(
-            _bins(
-                F.greatest("minx", "s_minx"),
-                F.greatest("miny", "s_miny"),
-                F.least("maxx", "s_maxx"),
-                F.least("maxy", "s_maxy"),
-                bin_deg,
-            )
-        ).alias("b"),
-    ).select("*", "b.bx", "b.by").drop("b")
     pix = pixels.select(
         "scene_id", "px", "py", "lon", "lat", *BANDS,
         _bin(F.col("lon"), bin_deg).alias("bx"),
         _bin(F.col("lat"), bin_deg).alias("by"),
     )
-    # The pixel table is the largest input: it is never broadcast. Pixels are shuffled once on
-    # (scene_id, bx, by) against a hash table of the AOI bins, and the de-duplication below
-    # reuses that partitioning.
-    joined = pix.join(keyed.hint("shuffle_hash"), ["scene_id", "bx", "by"]).filter(
+    # The pixel table is the largest input. It is shuffled once on (scene_id, bx, by), and the
+    # de-duplication below reuses that partitioning.
+    joined = pix.join(keyed, ["scene_id", "bx", "by"]).filter(
         (F.col("lon") >= F.col("minx"))
         & (F.col("lon") < F.col("maxx"))
         & (F.col("lat") >= F.col("miny"))
@@ -229,10 +211,9 @@ def clip_pixels(
 def scene_pixels(aois: DataFrame, scenes: DataFrame, pixels: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
     """Clipped pixels from raw tables (optionally for a given subset of pairs)."""
     bounds = aoi_bounds(aois)
-    catalogue = clean_scenes(scenes)
     if pairs is None:
-        pairs = match_scenes(bounds, catalogue).select("aoi_id", "scene_id")
-    return clip_pixels(pairs, bounds, pixels, catalogue)
+        pairs = match_scenes(bounds, clean_scenes(scenes)).select("aoi_id", "scene_id")
+    return clip_pixels(pairs, bounds, pixels)
 
 
 def pixel_ndvi(clipped: DataFrame) -> DataFrame:
@@ -280,9 +261,8 @@ def scene_coverage(pairs_with_cloud: DataFrame) -> DataFrame:
     ).agg(F.countDistinct("scene_id").alias("scenes"), F.avg("cloud_cover").alias("mean_cloud"))
 
 
-def approx_scene_counts(pairs: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog estimates of distinct scenes and acquisition dates per AOI."""
-    return pairs.groupBy("aoi_id").agg(
-        F.approx_count_distinct("scene_id", rsd).alias("scenes"),
-        F.approx_count_distinct(F.to_date("acquired_at"), rsd).alias("dates"),
-    )
+def approx_scene_counts(pairs: DataFrame) -> DataFrame:
+    """Scenes and acquisition dates per AOI. ``pairs`` holds each scene of an AOI once and an AOI
+    has few dates, so both counts are exact and aggregate partially."""
+    dates = pairs.groupBy("aoi_id", F.to_date("acquired_at").alias("date")).agg(F.count("*").alias("n"))
+    return dates.groupBy("aoi_id").agg(F.sum("n").alias("scenes"), F.count("date").alias("dates"))

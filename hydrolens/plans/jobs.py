@@ -362,7 +362,7 @@ def scene_ndvi_means(spark, root):
     bounds = ao.aoi_bounds(t.aois)
     catalogue = im.clean_scenes(t.scenes)
     pairs = im.match_scenes(bounds, catalogue).select("aoi_id", "scene_id")
-    clipped = im.clip_pixels(pairs, bounds, t.pixels, catalogue)
+    clipped = im.clip_pixels(pairs, bounds, t.pixels)
     return im.scene_means(pairs, im.pixel_ndvi(clipped), "ndvi", fill=0.0)
 
 
@@ -379,7 +379,7 @@ def scene_water_pixels(spark, root):
     bounds = ao.aoi_bounds(t.aois)
     optical = im.clean_scenes(t.scenes).filter(F.col("collection").isin(*im.OPTICAL))
     pairs = im.match_scenes(bounds, optical).select("aoi_id", "scene_id")
-    return im.water_pixel_counts(pairs, im.clip_pixels(pairs, bounds, t.pixels, optical))
+    return im.water_pixel_counts(pairs, im.clip_pixels(pairs, bounds, t.pixels))
 
 
 def image_patches(spark, root, size=pt.PATCH_SIZE):
@@ -467,7 +467,7 @@ def water_body_components(spark, root):
     bounds = ao.aoi_bounds(t.aois)
     optical = im.clean_scenes(t.scenes).filter(F.col("collection").isin(*im.OPTICAL))
     pairs = im.match_scenes(bounds, optical).select("aoi_id", "scene_id")
-    clipped = im.clip_pixels(pairs, bounds, t.pixels, optical)
+    clipped = im.clip_pixels(pairs, bounds, t.pixels)
     return water_bodies(clipped.filter(is_water(F.col("green"), F.col("nir"))))
 
 

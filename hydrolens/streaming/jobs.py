@@ -2,10 +2,9 @@
 
 Every stream writes through ``foreachBatch`` into partitions keyed by the micro-batch id and
 overwrites exactly those partitions, so a batch replayed after a failure replaces its own output
-instead of adding to it; with the checkpoint this makes each job exactly-once. Cross-batch
-duplicates (retried posts, re-landed catalogue rows and rain days) are removed with
-watermarked de-duplication, whose state is bounded by the watermark delay. The final views
-resolve anything a batch boundary could split.
+instead of adding to it; with the checkpoint this makes each job exactly-once. No stream uses a
+watermark, so nothing that arrives late is lost: a batch skips what earlier batches have landed,
+and the final views resolve anything a batch boundary could split.
 """
 
 from __future__ import annotations
@@ -19,7 +18,7 @@ from hydrolens.operators.aoi import eligible_for_rain
 from hydrolens.operators.grid import cell_weights
 from hydrolens.plans import imagery_flows as fl
 from hydrolens.sources import posts as ps
-from hydrolens.sources.sinks import _fs_exists, write_partitions_replacing
+from hydrolens.sources.sinks import _fs_exists, event_table, write_partitions_replacing
 from hydrolens.sources.tables import GridSpec
 
 POSTS_SCHEMA = "post_id long, received_at timestamp_ntz, body string"
@@ -68,7 +67,7 @@ def start_posts_ingest(
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = ps.parse_posts(batch).withColumn("batch", F.lit(batch_id))
         valid = parsed.filter(F.col("reason").isNull()).drop("reason")
-        events = valid.withColumn("label", F.explode("labels")).withColumn("year", F.year("datetime"))
+        events = event_table(valid)
         write_partitions_replacing(events, f"{out}/events", ["batch", "label", "year"])
         write_partitions_replacing(ps.quarantine(parsed).withColumn("batch", F.lit(batch_id)), f"{out}/quarantine", ["batch"])
 
@@ -96,21 +95,19 @@ def start_ndvi_events(
     checkpoint: str,
     files_per_batch: int | None = None,
     available_now: bool = True,
-    dedup_delay: str = "1 day",
     **ndvi_args,
 ) -> StreamingQuery:
     """NDVI events for catalogue scenes as they arrive (in ingestion order), however late
-    their acquisition; repeated catalogue rows are dropped by a watermarked de-duplication on
-    ``scene_id``. Events are appended under ``{out}`` partitioned by label, year and batch."""
-    scenes = (
-        _read(spark, source, SCENES_SCHEMA, files_per_batch)
-        .withColumn("event_time", F.col("ingested_at").cast("timestamp"))
-        .withWatermark("event_time", dedup_delay)
-        .dropDuplicatesWithinWatermark(["scene_id"])
-    )
+    their acquisition or their arrival. A scene that an earlier batch has landed is skipped;
+    within a batch repeated catalogue rows count once. Events are appended under ``{out}`` partitioned by label, year and batch."""
+    scenes = _read(spark, source, SCENES_SCHEMA, files_per_batch)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        events = fl.ndvi_events(aois, batch.drop("event_time"), pixels, **ndvi_args)
+        if _fs_exists(spark, out):
+            landed = spark.read.schema("scene_id long, batch long").parquet(out).where(F.col("batch") < batch_id).select("scene_id").distinct()
+            batch = batch.join(landed, "scene_id", "left_anti").select(*batch.columns)
+        own = pixels.join(batch.select("scene_id").distinct(), "scene_id", "left_semi")
+        events = fl.ndvi_events(aois, batch, own, **ndvi_args)
         rows = events.withColumn("label", F.explode("labels")).withColumn("year", F.year("datetime"))
         write_partitions_replacing(rows.withColumn("batch", F.lit(batch_id)), out, ["label", "year", "batch"])
 
@@ -138,22 +135,22 @@ def start_rain_partials(
     checkpoint: str,
     files_per_batch: int | None = None,
     available_now: bool = True,
-    dedup_delay: str = "3 days",
 ) -> StreamingQuery:
     """Zonal partial sums of arriving rain days per (aoi_id, date): ``sum(w*precip)``,
     ``sum(w)`` over non-NULL cells and the row count. Partials are additive, so a day split
-    across micro-batches still gives the exact mean. Re-landed days are dropped by a
-    watermarked de-duplication on (date, ix, iy)."""
+    across micro-batches still gives the exact mean, in whatever order days arrive. The cells of
+    each batch are noted beside the partials, and a cell that an earlier batch has landed is
+    skipped."""
     weights = cell_weights(eligible_for_rain(aois), grid)
-    rain = (
-        _read(spark, source, RAIN_SCHEMA, files_per_batch)
-        .withColumn("event_time", F.col("date").cast("timestamp"))
-        .withWatermark("event_time", dedup_delay)
-        .dropDuplicatesWithinWatermark(["date", "ix", "iy"])
-    )
+    rain = _read(spark, source, RAIN_SCHEMA, files_per_batch)
+    noted = f"{out.rstrip('/')}-cells"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        cube = rn.clean_rain(batch.drop("event_time"), deduplicate=True)
+        cube = rn.clean_rain(batch, deduplicate=True)
+        if _fs_exists(spark, noted):
+            days = cube.agg(F.min("date"), F.max("date")).first()
+            landed = spark.read.schema("date date, ix int, iy int, batch long").parquet(noted).where((F.col("batch") < batch_id) & F.col("date").between(*days))
+            cube = cube.join(landed.select("date", "ix", "iy"), ["date", "ix", "iy"], "left_anti")
         partial = (
             cube.join(weights, ["ix", "iy"])
             .groupBy("aoi_id", "date")
@@ -164,6 +161,7 @@ def start_rain_partials(
             .withColumn("batch", F.lit(batch_id))
         )
         write_partitions_replacing(partial, out, ["batch"])
+        write_partitions_replacing(cube.select("date", "ix", "iy").withColumn("batch", F.lit(batch_id)), noted, ["batch"])
 
     return _start(rain, handle, checkpoint, available_now)
 

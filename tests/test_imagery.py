@@ -156,7 +156,7 @@ def test_water_bodies_on_real_scenes(spark):
 
     bounds = aoi_bounds(t.aois)
     pairs = im.match_scenes(bounds, optical).select("aoi_id", "scene_id")
-    water = im.clip_pixels(pairs, bounds, t.pixels, optical).filter(is_water(F.col("green"), F.col("nir")))
+    water = im.clip_pixels(pairs, bounds, t.pixels).filter(is_water(F.col("green"), F.col("nir")))
     got = {(r.aoi_id, r.scene_id): (r.bodies, r.largest) for r in water_bodies(water, tile=32).collect()}
     cells = {}
     for r in water.select("aoi_id", "scene_id", "px", "py").collect():
