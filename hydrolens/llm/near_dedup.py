@@ -6,8 +6,9 @@ agree on a whole band meet in a bucket. How all registers of a pair compare give
 each overlap; pairs that may reach the threshold are checked on their full sets.
 
 Copies with equal sets are one node from the start. A bucket first links its members to two of them,
-which connects groups of near copies without forming all their pairs; only members of a bucket that
-are still in different components are then compared with each other.
+which connects groups of near copies without forming all their pairs. Members of buckets that are
+still in different components are then compared by their rarest shingles, which finds every link
+left between them.
 """
 
 from __future__ import annotations
@@ -124,17 +125,8 @@ def _overlaps(a: pd.Series, b: pd.Series, n_a: pd.Series, n_b: pd.Series) -> pd.
     ]))
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` whose full sets overlap enough."""
-    overlap = F.pandas_udf(_overlaps, "double")
-    a, b = (sets.select(*(F.col(c).alias(f"{c}_{k}") for c in ("node", "n_shingles", "registers"))) for k in "ab")
-    near = (
-        pairs.join(a, F.col("a") == F.col("node_a")).join(b, F.col("b") == F.col("node_b"))
-        .where(100 * F.least("n_shingles_a", "n_shingles_b") >= percent * F.greatest("n_shingles_a", "n_shingles_b"))
-        .where(overlap("registers_a", "registers_b", "n_shingles_a", "n_shingles_b") >= LEAST_ESTIMATE).select("a", "b")
-    )
-    near = stored(near, "near-pairs")
-    wanted = near.select(F.col("a").alias("node")).union(near.select("b")).distinct()
+def _full_sets(nodes: DataFrame, sets: DataFrame, docs: DataFrame, size: int) -> DataFrame:
+    """``node`` and ``shingles``, the whole shingle sets of some nodes."""
 
     def full(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = _WordHashes()
@@ -146,22 +138,64 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int, pe
                 found = [shingle_set(t, hashes, size) for t in part["text"]]
                 yield pd.DataFrame({"doc_id": part["doc_id"], "set_key": [xxhash.xxh3_128_digest(s.tobytes()) for s in found], "shingles": [s.view(np.int64) for s in found]})
 
-    texts = docs.join(wanted, F.col("doc_id") == F.col("node"), "left_semi").select("doc_id", "text")
+    texts = docs.join(nodes, F.col("doc_id") == F.col("node"), "left_semi").select("doc_id", "text")
     keys = sets.select("node", F.col("set_key").alias("key"))
-    whole = (
+    return (
         texts.mapInPandas(full, "doc_id long, set_key binary, shingles array<long>")
         .join(keys, (F.col("doc_id") == F.col("node")) & (F.col("set_key") == F.col("key")))
         .dropDuplicates(["node"]).select("node", "shingles")
     )
-    whole = stored(whole, "shingles")
+
+
+def _likely(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` whose sizes and registers allow the overlap."""
+    overlap = F.pandas_udf(_overlaps, "double")
+    a, b = (sets.select(*(F.col(c).alias(f"{c}_{k}") for c in ("node", "n_shingles", "registers"))) for k in "ab")
+    return (
+        pairs.join(a, F.col("a") == F.col("node_a")).join(b, F.col("b") == F.col("node_b"))
+        .where(100 * F.least("n_shingles_a", "n_shingles_b") >= percent * F.greatest("n_shingles_a", "n_shingles_b"))
+        .where(overlap("registers_a", "registers_b", "n_shingles_a", "n_shingles_b") >= LEAST_ESTIMATE).select("a", "b")
+    )
+
+
+def _confirmed(pairs: DataFrame, whole: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` whose full sets overlap enough."""
     one, two = (whole.select(F.col("node").alias(f"node_{k}"), F.col("shingles").alias(f"shingles_{k}")) for k in "ab")
     both = F.size(F.array_intersect("shingles_a", "shingles_b"))
     return (
-        near.join(one, F.col("a") == F.col("node_a")).join(two, F.col("b") == F.col("node_b"))
+        pairs.join(one, F.col("a") == F.col("node_a")).join(two, F.col("b") == F.col("node_b"))
         .where(100 * both >= percent * (F.size("shingles_a") + F.size("shingles_b") - both)).select("a", "b")
     )
 
 
+def _pairs_between(parts: DataFrame, whole: DataFrame, percent: int) -> DataFrame:
+    """Every pair ``a``, ``b`` of different components that can overlap enough, and few others.
+
+    With shingles in one order, rarest first, two such sets share a shingle so early in both that
+    enough is left behind it for the rest of the overlap. Copies that share only common passages do
+    not, so no group forms all its pairs.
+    """
+    shingles = parts.join(whole, "node").select("node", "component", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    times = shingles.groupBy("shingle").agg(F.count("*").alias("times"), F.min("component").alias("low"), F.max("component").alias("high"))
+    ranked = (
+        shingles.join(times.select("shingle", "times", (F.col("low") != F.col("high")).alias("mixed")), "shingle")
+        .groupBy("node", "component", "n").agg(F.sort_array(F.collect_list(F.struct("times", "shingle", "mixed"))).alias("order"))
+    )
+    first = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
+    early = ranked.select("node", "component", "n", F.posexplode(F.slice("order", F.lit(1), first.cast("int"))).alias("at", "s")).where("s.mixed").select(
+        "node", "component", "n", "at", F.col("s.shingle").alias("shingle"))
+    early = stored(early, "early-shingles")
+    # of each shingle's components the largest stays on one side, so its members do not meet
+    largest = early.groupBy("shingle", "component").agg(F.count("*").alias("members")).groupBy("shingle").agg(
+        F.max_by("component", F.struct("members", "component")).alias("largest"), F.count("*").alias("components")).where("components > 1")
+    x = early.join(largest, "shingle").where("component != largest").select("shingle", *(F.col(c).alias(f"{c}_x") for c in ("node", "component", "n", "at")))
+    left = F.least(F.col("n") - F.col("at"), F.col("n_x") - F.col("at_x"))
+    return (
+        early.join(x, "shingle").where((F.col("component") != F.col("component_x")) & ((100 + percent) * left >= percent * (F.col("n") + F.col("n_x"))))
+        .select(F.least("node", "node_x").alias("a"), F.greatest("node", "node_x").alias("b")).distinct()
+    )
+
+
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = PERCENT) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` of every row of ``docs``.
 
@@ -186,20 +220,18 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = PERCENT) -> D
     members = sets.select("node", F.explode("bands").alias("band"))
     shared = members.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high")
     stars = members.join(shared, "band").select(F.explode(F.array("low", "high")).alias("a"), F.col("node").alias("b")).where("a != b")
-    links = stored(_confirmed(stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), sets, docs, size, percent), "links")
+    stars = stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    met = members.join(shared.select("band"), "band")
+    whole = stored(_full_sets(met.select("node").distinct(), sets, docs, size), "shingles")
+    links = stored(_confirmed(_likely(stars, sets, percent), whole, percent), "links")
     parts = smallest_reachable(links)
 
-    # members of one bucket that are not connected yet
-    placed = members.join(shared.select("band"), "band").join(parts.withColumnRenamed("node", "of"), F.col("node") == F.col("of"), "left").select(
+    # buckets whose members are not all connected yet
+    placed = met.join(parts.withColumnRenamed("node", "of"), F.col("node") == F.col("of"), "left").select(
         "band", "node", F.coalesce("component", "node").alias("component"))
     apart = placed.groupBy("band").agg(F.min("component").alias("one"), F.max("component").alias("other")).where("one != other").select("band")
-    open_ = stored(placed.join(apart, "band"), "open")
-    rest = (
-        open_.alias("x").join(open_.alias("y"), (F.col("x.band") == F.col("y.band")) & (F.col("x.component") < F.col("y.component")))
-        .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
-    )
-    seen = stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    more = stored(_confirmed(rest.join(seen, ["a", "b"], "left_anti"), sets, docs, size, percent), "more-links")
+    open_ = stored(placed.join(apart, "band").select("node", "component").distinct(), "open")
+    more = stored(_confirmed(_pairs_between(open_, whole, percent), whole, percent), "more-links")
     if more.limit(1).count():
         parts = smallest_reachable(links.union(more))
 
