@@ -18,11 +18,11 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Letters of text whose distinct words share one forward pass; bounds a task's memory.
-LETTERS_AT_ONCE = 800_000
+LETTERS_AT_ONCE = 2_000_000
 #: Odd factor of the hash by which pieces are looked up.
 FACTOR = 0x9E3779B97F4A7C15
 _WORD = re.compile(r" *[^ \n]+|\n| +").findall
@@ -30,14 +30,24 @@ _WORD = re.compile(r" *[^ \n]+|\n| +").findall
 
 @dataclass
 class Lattices:
-    """Forward passes of many words. Each position of a word is a state; edges are sorted by state."""
+    """Forward passes of many words. Each letter of a word is a state; edges are sorted by state."""
 
-    words: dict[str, tuple[int, int]]  # first state and length
+    words: dict[str, int]
+    first: np.ndarray  # first state of each word
+    start: np.ndarray  # first edge of each state
     reach: np.ndarray  # per edge: its state plus the cumulative probability within the state
-    source: np.ndarray  # the state it comes from
+    size: np.ndarray  # letters of its piece
     piece: np.ndarray  # its piece, or -1 minus the code point of a letter outside the vocabulary
 
 
+def _uniform(seed: np.ndarray, step: int) -> np.ndarray:
+    """Evenly spread numbers below 1 that depend on seed and step only."""
+    x = seed + np.uint64((step + 1) * FACTOR & 0xFFFFFFFFFFFFFFFF)
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return ((x ^ (x >> np.uint64(31))) >> np.uint64(12)) / 2**52
+
+
 class PieceLattice:
     """The pieces of a SentencePiece model, with spaces instead of the model's space mark."""
 
@@ -87,75 +97,100 @@ class PieceLattice:
         """The forward pass over distinct words, grouped by length."""
         order = sorted(words, key=len)
         lengths = np.fromiter(map(len, order), np.int64, len(order))
-        first = np.concatenate([[0], np.cumsum(lengths + 1)])
+        first = np.concatenate([[0], np.cumsum(lengths)])
         edges, at = [], 0
         while at < len(order):
-            # as many words at once as fit 100,000 letters, counted at the length of the longest
+            # as many words at once as fit 200,000 letters, counted at the length of the longest
             end = at + 1
-            while end < len(order) and (end - at) * lengths[end] < 100_000:
+            while end < len(order) and (end - at) * lengths[end] < 200_000:
                 end = min(len(order), end + 500)
-            edges.append(self._forward(order[at:end], first[at:end]))
+            edges.append(self._forward(order[at:end], lengths[at:end], first[at:end]))
             at = end
-        reach, source, piece = map(np.concatenate, zip(*edges)) if edges else (np.empty(0),) * 3
-        return Lattices(dict(zip(order, zip(first.tolist(), lengths.tolist()))), reach, source, piece)
-
-    def _forward(self, words: list[str], first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        n, width, most = len(words), len(words[-1]), min(self.longest, len(words[-1]))
-        letters = np.array(words, dtype=f"<U{width}").view("<u4").reshape(n, width)
-        # trailing NUL letters are lost in fixed-width strings, so lengths come from the words
-        inside = np.arange(width) < np.fromiter(map(len, words), np.int64, n)[:, None]
-        weight = np.zeros((width, n, most))  # by last letter, word, length of the piece
-        piece = np.zeros((width, n, most), np.int64)
-        coded = np.ones((n, width), np.uint64)
-        for size in range(1, most + 1):
-            coded = coded[:, : width - size + 1] * np.uint64(FACTOR) + letters[:, size - 1 :]
+        before = np.cumsum([0] + [len(e[0]) for e in edges])
+        start = np.concatenate([[0], *(e[3] + n for e, n in zip(edges, before))])
+        reach, size, piece = map(np.concatenate, list(zip(*edges))[:3]) if edges else (np.empty(0),) * 3
+        return Lattices(dict(zip(order, range(len(order)))), first, start, reach, size, piece)
+
+    def _edges(self, letters: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Pieces within words: word, last letter, size, weight and id of each."""
+        found = []
+        coded = np.ones(letters.shape, np.uint64)
+        for size in range(1, min(self.longest, letters.shape[1]) + 1):
+            coded = coded[:, : letters.shape[1] - size + 1] * np.uint64(FACTOR) + letters[:, size - 1 :]
             word, letter = np.nonzero(self.maybe[coded >> np.uint64(44)] & inside[:, size - 1 :])
-            found = coded[word, letter]
-            near = np.minimum(np.searchsorted(self.hashes, found), len(self.hashes) - 1)
-            true = self.hashes[near] == found
+            wanted = coded[word, letter]
+            near = np.minimum(np.searchsorted(self.hashes, wanted), len(self.hashes) - 1)
+            true = self.hashes[near] == wanted
             word, letter, near = word[true], letter[true] + size - 1, near[true]
-            weight[letter, word, size - 1] = self.weights[near]
-            piece[letter, word, size - 1] = self.ids[near]
+            found.append((word, letter, np.full(len(word), size), self.weights[near], self.ids[near]))
             if size == 1:  # letters outside the vocabulary are written as bytes
-                word, letter = np.nonzero(inside & (weight[:, :, 0].T == 0))
+                rest = inside.copy()
+                rest[word, letter] = False
+                word, letter = np.nonzero(rest)
                 code = letters[word, letter].astype(np.int64)
                 n_bytes = 1 + (code > 0x7F) + (code > 0x7FF) + (code > 0xFFFF)
-                weight[letter, word, 0] = self.least**n_bytes
-                piece[letter, word, 0] = -1 - code
-        total = np.zeros((n, most))  # of the positions before the last letter, nearest first
+                found.append((word, letter, np.ones(len(word), np.int64), self.least**n_bytes, -1 - code))
+        return tuple(map(np.concatenate, zip(*found)))
+
+    def _forward(self, words: list[str], lengths: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, ...]:
+        n, width = len(words), int(lengths[-1])
+        letters = np.array(words, dtype=f"<U{width}").view("<u4").reshape(n, width)
+        word, letter, size, weight, piece = self._edges(letters, np.arange(width) < lengths[:, None])
+        order = np.argsort(letter.astype(np.uint16) if width < 2**16 else letter, kind="stable")
+        word, letter, size, weight, piece = (x[order] for x in (word, letter, size, weight, piece))
+        ends = np.searchsorted(letter, np.arange(width + 1))
+        # weight of all paths to the positions before a letter, nearest first; only ratios matter,
+        # so the nearest always has 1
+        total = np.zeros((n, min(self.longest, width)))
         total[:, 0] = 1
-        for end in range(width):
-            weight[end] *= total
-            whole = weight[end].sum(axis=1)
+        for i in range(width):
+            own = slice(ends[i], ends[i + 1])
+            weight[own] *= total[word[own], size[own] - 1]
+            whole = np.bincount(word[own], weight[own], n)
+            weight[own] /= whole[word[own]]
             whole[whole == 0] = 1  # past the end of a shorter word
-            weight[end] /= whole[:, None]
-            # only ratios matter, so the newest position always has 1
-            total = np.column_stack([np.ones(n), total[:, :-1] / whole[:, None]])
-        weight, piece = weight.transpose(1, 0, 2), piece.transpose(1, 0, 2)
-        word, end, size = np.nonzero(weight)
-        state = first[word] + end + 1
-        share = np.minimum(np.cumsum(weight, axis=2)[word, end, size], 1.0)
-        share[np.append(state[1:] != state[:-1], True)] = 1.0
-        return state + share, state - size - 1, piece[word, end, size]
-
-    def sample(self, lattices: Lattices, words: list[str], seed: int) -> np.ndarray:
-        """Backward pass: the piece ids of one drawn segmentation."""
-        rng = np.random.default_rng(seed)
-        base, length = np.array([lattices.words[w] for w in words], np.int64).reshape(-1, 2).T
-        at, who = base + length, np.arange(len(words))
+            total[:, 1:] = total[:, :-1] / whole[:, None]
+            total[:, 0] = 1
+        state = first[word] + letter
+        order = np.argsort(state, kind="stable")
+        state, size, piece, share = state[order], size[order], piece[order], weight[order]
+        last = np.append(state[1:] != state[:-1], True)
+        # the shares of a state add up to 1, so one running sum serves all states
+        reach = np.minimum(np.cumsum(share) + first[0], state + (1 - 1e-9))
+        reach[last] = state[last] + 1
+        return reach, size, piece, np.flatnonzero(last) + 1
+
+    def sample(self, lattices: Lattices, texts: list[list[str]], seeds: list[int]) -> list[np.ndarray]:
+        """Backward pass: per text the piece ids of one drawn segmentation of its words."""
+        n = np.fromiter(map(len, texts), np.int64, len(texts))
+        word = np.fromiter((lattices.words[w] for text in texts for w in text), np.int64, n.sum())
+        base, at = lattices.first[word], lattices.first[word + 1]
+        place = np.arange(len(word)) - np.repeat(np.cumsum(n) - n, n)
+        seed = np.repeat(np.array(seeds, np.uint64), n) * np.uint64(FACTOR) ^ place.astype(np.uint64) * np.uint64(0xD1342543DE82EF95)
+        who = np.arange(len(word))
         drawn: list[tuple[np.ndarray, np.ndarray]] = []
-        count = np.zeros(len(words), np.int64)
+        count = np.zeros(len(word), np.int64)
         while len(who):
-            edge = np.searchsorted(lattices.reach, at + rng.random(len(at)), side="right")
+            wanted = at - 1 + _uniform(seed[who], len(drawn))
+            edge = lattices.start[at - 1]
+            low = np.flatnonzero(lattices.reach[edge] <= wanted)
+            while len(low):
+                edge[low] += 1
+                low = low[lattices.reach[edge[low]] <= wanted[low]]
             drawn.append((who, lattices.piece[edge]))
             count[who] += 1
-            at = lattices.source[edge]
+            at = at - lattices.size[edge]
             left = at > base[who]
             at, who = at[left], who[left]
         ids, last = np.empty(count.sum(), np.int64), np.cumsum(count) - 1
-        for step, (word, found) in enumerate(drawn):
-            ids[last[word] - step] = found
-        if (ids < 0).any():
+        for step, (some, found) in enumerate(drawn):
+            ids[last[some] - step] = found
+        ends = np.append(0, np.cumsum(count))[np.append(0, np.cumsum(n))]
+        return [self._spelled(ids[a:b]) for a, b in zip(ends[:-1], ends[1:])]
+
+    def _spelled(self, ids: np.ndarray) -> np.ndarray:
+        """Ids with the letters outside the vocabulary written as bytes."""
+        if len(ids) and ids.min() < 0:
             ids = np.array([i for x in ids.tolist() for i in ((x,) if x >= 0 else map(self.byte_id.get, chr(-1 - x).encode()))])
         return ids.astype(np.int32)
 
@@ -168,45 +203,39 @@ def _lattice(path: str) -> PieceLattice:
     return PieceLattice(path)
 
 
-def sampled_pieces(key: Column, text: Column, model_file: str) -> Column:
-    """Piece ids of a segmentation of each text drawn by its key; null and empty texts have none.
+def encode_texts(docs: DataFrame, model_file: str) -> DataFrame:
+    """``doc_id``, ``piece_ids``, ``n_pieces`` and ``lossless`` (decoding gives back the text) of every row.
 
-    Rows with the same key and text get the same pieces, whatever the partitioning; null is a key
-    like any other. ``model_file`` must be readable on every executor.
+    The segmentation is drawn by ``doc_id``: rows with the same id and text get the same pieces,
+    whatever the partitioning; null is an id like any other. Null and empty texts have no pieces;
+    texts are read whole. ``model_file`` must be readable on every executor.
     """
 
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+    @F.pandas_udf("piece_ids array<int>, lossless boolean")
+    def encode(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         lattice = _lattice(model_file)
         for keys, texts in batches:
-            part = texts.str.len().fillna(0).cumsum() // LETTERS_AT_ONCE
-            out = []
-            for _, some in texts.groupby(part.to_numpy()):
-                words = [_WORD(" " + t) if t else [] for t in some]
-                found = lattice.forward(set().union(*words))
-                out += [lattice.sample(found, w, crc32(k.encode())) for k, w in zip(keys[some.index], words)]
-            yield pd.Series(out, index=texts.index, dtype=object)
+            part = (texts.str.len().cumsum() // LETTERS_AT_ONCE).to_numpy()
+            ids, same = [], []
+            for some in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(part)) + 1):
+                own = texts.iloc[some].tolist()
+                words = [_WORD(" " + t) if t else [] for t in own]
+                found = lattice.sample(lattice.forward(set().union(*words)), words, [crc32(k.encode()) for k in keys.iloc[some]])
+                same += [lattice.decode(i.tolist()) == t for i, t in zip(found, own)]
+                ids += found
+            yield pd.DataFrame({"piece_ids": ids, "lossless": same})
 
-    return encode(F.coalesce(key.cast("string"), F.lit("")), text)
+    coded = docs.select("doc_id", encode(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.coalesce("text", F.lit(""))).alias("coded"))
+    return coded.select("doc_id", "coded.piece_ids", F.size("coded.piece_ids").alias("n_pieces"), "coded.lossless")
 
 
-def decoded_text(ids: Column, model_file: str) -> Column:
-    """The text that the pieces were drawn from, character by character; no pieces give an empty text."""
+def decode_pieces(rows: DataFrame, model_file: str) -> DataFrame:
+    """``rows`` with ``text``, decoded from ``piece_ids`` letter by letter; no pieces give an empty text."""
 
     @F.pandas_udf("string")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         lattice = _lattice(model_file)
-        for rows in batches:
-            yield pd.Series([lattice.decode(ids.tolist()) if ids is not None and len(ids) else "" for ids in rows], dtype=object)
-
-    return decode(ids)
+        for batch in batches:
+            yield pd.Series([lattice.decode(ids.tolist()) if ids is not None else "" for ids in batch], dtype=object)
 
-
-def encode_texts(docs: DataFrame, model_file: str) -> DataFrame:
-    """``doc_id``, ``piece_ids``, ``n_pieces`` and ``lossless`` (decoding gives back the text) of every row."""
-    rows = docs.select("doc_id", F.coalesce(F.col("text"), F.lit("")).alias("text"))
-    coded = rows.withColumn("piece_ids", sampled_pieces(F.col("doc_id"), F.col("text"), model_file))
-    return coded.select(
-        "doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"),
-        (decoded_text(F.col("piece_ids"), model_file) == F.col("text")).alias("lossless"),
-    )
+    return rows.withColumn("text", decode("piece_ids"))
