@@ -100,10 +100,9 @@ class PieceLattice:
         first = np.concatenate([[0], np.cumsum(lengths)])
         edges, at = [], 0
         while at < len(order):
-            # as many words at once as fit 200,000 letters, counted at the length of the longest
-            end = at + 1
-            while end < len(order) and (end - at) * lengths[end] < 200_000:
-                end = min(len(order), end + 500)
+            # as many words at once as fit 200,000 letters, each counted as long as the longest
+            ahead = lengths[at : at + 200_000]
+            end = at + max(1, int(np.searchsorted(ahead * np.arange(1, len(ahead) + 1), 200_000, side="right")))
             edges.append(self._forward(order[at:end], lengths[at:end], first[at:end]))
             at = end
         before = np.cumsum([0] + [len(e[0]) for e in edges])
