@@ -23,7 +23,9 @@ from hydrolens.plans import baselines as bl
 from hydrolens.plans import imagery_flows as fl
 from hydrolens.plans import panels
 from hydrolens.plans import precipitation as pr
+from hydrolens.session import scratch_path
 from hydrolens.sources import geojson, ingest, posts
+from hydrolens.sources.sinks import read_snapshot, write_snapshot
 from hydrolens.sources.tables import Tables
 
 RAIN = "rain"
@@ -243,6 +245,20 @@ def precipitation_events(spark, root, start=pr.PRECIP_START, end=pr.PRECIP_END,
     return pr.precipitation_events(idx)
 
 
+def precipitation_events_stored_baselines(
+    spark, root, start=pr.PRECIP_START, end=pr.PRECIP_END, include=pr.INCLUDE_ALL, region=geo.DEFAULT_REGION, snapshots=None
+):
+    """The precipitation flow as a service runs it: baselines refreshed, stored with the AOIs in a new
+    catalogue snapshot (under ``snapshots``, by default the shared folder) and read back to score."""
+    t = _t(spark, root)
+    grids = t.grid(RAIN), t.grid(FORECAST)
+    folder = snapshots or scratch_path(spark, "catalogue")
+    name = write_snapshot(bl.baseline_refresh_all(t.aois, t.rain, t.seasonal_forecast, *grids, region), folder).rsplit("=", 1)[1]
+    stored = props.stored_baselines(read_snapshot(spark, folder, name))
+    return pr.precipitation_events(
+        pr.precipitation_indices(t.aois, t.rain, t.seasonal_forecast, *grids, start, end, include, stored=stored))
+
+
 def precipitation_campaign_resume(spark, root, region=geo.DEFAULT_REGION, offset=1000):
     """Events a campaign over the targets past ``offset`` produces (see plans.campaign)."""
     from hydrolens.plans import campaign
@@ -373,6 +389,15 @@ def pixel_soil_moisture(spark, root, start=None, end=None, orbit_state="all"):
     return moisture
 
 
+def scene_water_pixels_by_constellation(spark, root, constellations=tuple(im.WATER_RULES)):
+    """Water pixels per AOI and acquisition for several constellations in one pass, labelled."""
+    t = _t(spark, root)
+    bounds, _, pairs = fl.water_pairs(t.aois, t.scenes, constellations)
+    counts = im.water_pixel_counts(pairs, im.clip_pixels(pairs, bounds, t.pixels))
+    return pairs.join(counts, ["aoi_id", "scene_id"]).select(
+        "aoi_id", "scene_id", F.to_date("acquired_at").alias("datetime"), F.col("label").alias("constellation"), "water_pixels")
+
+
 def scene_water_pixels(spark, root):
     """Water pixels per AOI and optical acquisition with the default rule."""
     t = _t(spark, root)
