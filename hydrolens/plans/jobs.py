@@ -24,7 +24,7 @@ from hydrolens.plans import imagery_flows as fl
 from hydrolens.plans import panels
 from hydrolens.plans import precipitation as pr
 from hydrolens.session import scratch_path
-from hydrolens.sources import geojson, ingest, posts
+from hydrolens.sources import geojson, ingest, posts, zarr
 from hydrolens.sources.sinks import read_snapshot, write_snapshot
 from hydrolens.sources.tables import Tables
 
@@ -311,6 +311,11 @@ def baseline_refresh_all(spark, root, region=geo.DEFAULT_REGION):
 # --- landing the raw tables --------------------------------------------------------------
 
 
+def zarr_cube_ingest(spark, root):
+    """Older rain and forecast cubes, delivered as chunked Zarr v2 stores, as long rows."""
+    return zarr.read_stores(spark.read.parquet(f"{root}/cube_files.parquet"), spark.read.parquet(f"{root}/grid_specs.parquet"))[0]
+
+
 def scene_catalog_ingest(spark, root):
     """One clean row per valid catalogued scene."""
     return ingest.clean_scene_catalogue(_t(spark, root).scenes)
@@ -398,6 +403,20 @@ def scene_water_pixels_by_constellation(spark, root, constellations=tuple(im.WAT
         "aoi_id", "scene_id", F.to_date("acquired_at").alias("datetime"), F.col("label").alias("constellation"), "water_pixels")
 
 
+def surface_water_occurrence(spark, root):
+    """How often each location of an AOI was under water, and in how many calendar months."""
+    t = _t(spark, root)
+    bounds, _, pairs = fl.water_pairs(t.aois, t.scenes, tuple(im.WATER_RULES))
+    valid = F.col("green").isNotNull() & F.col("nir").isNotNull() & ~F.isnan("green") & ~F.isnan("nir") & (F.col("green") + F.col("nir") != 0)
+    clipped = im.clip_pixels(pairs, bounds, t.pixels).where(valid).join(pairs.select("aoi_id", "scene_id", "acquired_at"), ["aoi_id", "scene_id"])
+    wet = (F.col("green") - F.col("nir")) / (F.col("green") + F.col("nir")) > 0
+    # months as bits of a number, so that a location's rows aggregate partially
+    month = F.when(wet, F.call_function("shiftleft", F.lit(1), F.month("acquired_at")))
+    counts = clipped.groupBy("aoi_id", "lon", "lat").agg(
+        F.count("*").alias("observations"), F.count_if(wet).alias("water"), F.coalesce(F.bit_count(F.bit_or(month)), F.lit(0)).alias("water_months"))
+    return counts.select("aoi_id", "lon", "lat", "observations", "water", (F.col("water") / F.col("observations")).alias("occurrence"), "water_months")
+
+
 def scene_water_pixels(spark, root):
     """Water pixels per AOI and optical acquisition with the default rule."""
     t = _t(spark, root)
