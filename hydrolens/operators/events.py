@@ -39,6 +39,44 @@ def latest_by_label(events: DataFrame) -> DataFrame:
     )
 
 
+#: The entry of ``keyed_values`` that tells an event's size, by label.
+MAIN_VALUE = {
+    "total_precipitation": "CHIRPS_SPI_actual",
+    "ndvi": "mean_value",
+    "soil_moisture": "mean_value",
+    "water_extents": "water_pixels",
+}
+
+
+def main_value(label: Column, keyed_values: Column) -> Column:
+    """An event's main value as a double; NULL if it is absent or no number."""
+    document = F.try_parse_json(F.regexp_replace(keyed_values, r"([:,\[]\s*)(-?Infinity|NaN)(?=\s*[,}\]])", "$1null"))
+    out = F.lit(None).cast("double")
+    for name, key in MAIN_VALUE.items():
+        kind = F.schema_of_variant(F.try_variant_get(document, f"$.{key}", "variant"))
+        number = F.when(kind.rlike("^(BIGINT|DOUBLE|FLOAT|DECIMAL)"), F.try_variant_get(document, f"$.{key}", "double"))
+        out = F.when(label == name, number).otherwise(out)
+    return out
+
+
+def reconcile(stored: DataFrame, computed: DataFrame) -> DataFrame:
+    """Stored against computed events, both ``(aoi_id, label, datetime, value)``.
+
+    One row per AOI, label and date on either side, with the number of events and their mean value
+    on each side, and ``status``: ``missing`` from the store, ``orphan`` in it, or ``both``. Values
+    that are infinite or the placeholder 999 do not count. Both sides are stacked and grouped once."""
+    usable = F.when(~F.isnan("value") & (F.abs("value") != float("inf")) & (F.col("value") != 999), F.col("value"))
+    sides = stored.withColumn("side", F.lit("stored")).unionByName(computed.withColumn("side", F.lit("computed"))).withColumn("value", usable)
+
+    def of(side: str) -> list[Column]:
+        own = F.col("side") == side
+        return [F.count_if(own).alias(side), F.avg(F.when(own, F.col("value"))).alias(f"{side}_value")]
+
+    status = F.when(F.col("stored") == 0, "missing").when(F.col("computed") == 0, "orphan").otherwise("both")
+    return sides.groupBy("aoi_id", "label", "datetime").agg(*of("stored"), *of("computed")).select(
+        "aoi_id", "label", "datetime", status.alias("status"), "stored", "computed", "stored_value", "computed_value")
+
+
 def arrival_latency(events: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate delay percentiles (hours from midnight of the event date to arrival) per
     label and year of the event date, with the exact count."""

@@ -336,6 +336,24 @@ def event_posts_ingest(spark, root):
     return posts.ingest_posts(_t(spark, root).event_posts)
 
 
+def event_store_reconciliation(spark, root):
+    """What the event store lacks, holds without reason, or holds with other values than a recompute."""
+    posted = event_posts_ingest(spark, root).select("aoi_id", "datetime", "keyed_values", F.explode(F.array_distinct("labels")).alias("label"))
+    stored = posted.select("aoi_id", "label", "datetime", ev.main_value(F.col("label"), F.col("keyed_values")).alias("value"))
+    flows = [
+        (precipitation_events(spark, root), "total_precipitation", "chirps_spi_actual"),
+        (ndvi_events(spark, root), "ndvi", "mean_value"),
+        (ndvi_events(spark, root, im.LANDSAT), "ndvi", "mean_value"),
+        (soil_moisture_events(spark, root), "soil_moisture", "mean_value"),
+        (scene_water_pixels_by_constellation(spark, root), "water_extents", "water_pixels"),
+    ]
+    computed = None
+    for events, label, value in flows:
+        rows = events.select("aoi_id", F.lit(label).alias("label"), "datetime", F.col(value).cast("double").alias("value"))
+        computed = rows if computed is None else computed.unionByName(rows)
+    return ev.reconcile(stored, computed)
+
+
 def latest_aoi_indicators(spark, root):
     """Latest event of each label for every AOI (dashboard view)."""
     return ev.latest_by_label(event_posts_ingest(spark, root))
