@@ -31,7 +31,7 @@ BASE = 1.001
 PERCENT = 80
 #: Pairs whose likeliest overlap is below this are not checked: six standard errors of 96 registers.
 LEAST_ESTIMATE = 0.55
-KEPT_WORDS = 1_000_000
+KEPT_WORDS = 300_000
 
 _RANDOM = np.random.default_rng(20)
 _FACTORS = (_RANDOM.integers(0, 2**32, BANDS * ROWS, dtype=np.uint64) | np.uint64(1)).astype(np.uint32)

@@ -25,7 +25,7 @@ from hydrolens.session import stored
 WINDOW = 35
 #: Words in the groups that anchors are chosen from.
 GROUP = 4
-KEPT_WORDS = 1_000_000
+KEPT_WORDS = 300_000
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")

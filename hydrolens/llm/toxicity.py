@@ -32,7 +32,7 @@ SAMPLE_PER_CLASS = 2000
 #: Sentences of a toxic training text that may serve as examples of their own.
 SENTENCES = 50
 #: Distinct words whose kernel rows a task keeps; a full table is emptied.
-KEPT_WORDS = 1_000_000
+KEPT_WORDS = 300_000
 
 _NOT_WORD = re.compile(r"[\W_]+")
 _SENTENCE = re.compile(r"[.!?\n]+")
