@@ -269,6 +269,24 @@ def test_licences(spark, odd, empty):
     assert licences.find_licences(empty).count() == 0
 
 
+def test_licences_across_lines_and_in_full(spark):
+    whole = {r.licence: r.text for r in licences.default_notices(spark).collect() if len(r.text) > 1000}
+    header = {k: v[0] for k, v in licences.HEADERS.items()}
+    texts = [
+        ("MIT", "notes, released under\nthe MIT License, on rivers"),
+        ("CC-BY-4.0", prose(1, 30) + " which is licensed under CC BY 4.0 and free to share"),
+        *((k, prose(2, 40) + "\n" + re.sub(r"(.{50}\S*) ", r"\1\n# ", t) + "\n" + prose(3, 40)) for k, t in header.items()),
+        *((k, prose(4, 40) + "\n" + t + "\n" + prose(5, 900)) for k, t in whole.items()),
+        (None, "Released under the bridge, licensed under no terms; the rights are reserved"),
+        (None, prose(6, 3000)),
+    ]
+    rows = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(texts)], "doc_id long, text string")
+    found = {}
+    for r in licences.find_licences(rows).collect():
+        found.setdefault(r.doc_id, set()).add(r.licence)
+    assert found == {i: {k} for i, (k, _) in enumerate(texts)}
+
+
 def test_leaks_survive_changed_words(spark, odd, empty):
     items = spark.createDataFrame([(1, prose(70, 30)), (2, prose(71, 30)), (3, None), (4, "few words")], "item_id long, text string")
     changed = prose(70, 30).split()
