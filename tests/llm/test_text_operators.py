@@ -1,5 +1,7 @@
 """Corpus operators on small rows made up here, against brute force, round trips and odd input."""
 
+import itertools
+import math
 import os
 import random
 import re
@@ -294,7 +296,33 @@ def test_leaks_survive_changed_words(spark, odd, empty):
         changed[k] = "other"
     rows = [(1, prose(1, 50) + " " + " ".join(changed) + " " + prose(2, 9)), (2, prose(71, 30).upper()), (3, prose(3, 200)), (4, "few words")]
     found = decontaminate.mark_leaks(spark.createDataFrame(rows, "doc_id long, text string"), items).collect()
-    assert {r.doc_id: r.item_ids for r in found} == {1: [1], 2: [2], 3: [], 4: []}
+    assert {r.doc_id: r.item_ids for r in found} == {1: [1], 2: [2], 3: [], 4: [4]}
     assert not any(r.contaminated for r in decontaminate.mark_leaks(odd, items).collect())
     assert decontaminate.mark_leaks(empty, items).count() == 0
     assert not any(r.contaminated for r in decontaminate.mark_leaks(odd, items.limit(0)).collect())
+
+
+def test_every_overlap_has_a_seed():
+    for n in range(decontaminate.LEAST_WORDS, decontaminate.OVERLAP + 1):
+        masks = decontaminate.MASKS if n >= 10 else (*decontaminate.MASKS, decontaminate.SHORT_ITEMS_MASK)
+        for changed in itertools.combinations(range(n), n - math.ceil(n * decontaminate.EQUAL)):
+            assert any(
+                all(m == "0" or at + o not in changed for o, m in enumerate(mask))
+                for mask in masks for at in range(n - len(mask) + 1)
+            ), (n, changed)
+
+
+def test_leaks_with_every_fourth_word_changed_and_of_short_items(spark):
+    texts = {1: prose(80, 40), 2: prose(81, 13), 3: prose(82, 8), 4: prose(83, 3), 5: prose(84, 5)}
+    items = spark.createDataFrame(list(texts.items()), "item_id long, text string")
+
+    def changed(k, places):
+        return " ".join("other" if i in places else w for i, w in enumerate(texts[k].split()))
+
+    rows = [
+        (1, prose(1, 250) + " " + changed(1, range(3, 40, 4)) + " " + prose(2, 300)), (2, changed(2, (2, 5, 8))),
+        (3, prose(3, 700) + " " + changed(3, (2, 5))), (4, prose(4, 254) + " " + texts[4] + " " + prose(5, 9)),
+        (5, texts[5]), (6, changed(2, (2, 5, 8, 10))), (7, changed(4, (1,))),
+    ]
+    found = decontaminate.mark_leaks(spark.createDataFrame(rows, "doc_id long, text string"), items).collect()
+    assert {r.doc_id: r.item_ids for r in found} == {1: [1], 2: [2], 3: [3], 4: [4], 5: [5], 6: [], 7: []}
