@@ -23,7 +23,7 @@ from hydrolens.session import stored
 SHARE = 0.5
 #: Inside an article, where sentences can recur by chance, the share has to be higher.
 SHARE_IN_ARTICLE = 0.9
-#: Hosts with fewer pages than this have no template.
+#: Hosts with fewer different pages than this have no template.
 LEAST_PAGES = 8
 #: Hashes of all templates together that are broadcast (about 32 MB); more are shuffled.
 BROADCAST_HASHES = 4_000_000
@@ -221,11 +221,16 @@ def parse_pages(pages: DataFrame) -> DataFrame:
 
 
 def site_templates(parsed: DataFrame, share: float = SHARE, least_pages: int = LEAST_PAGES) -> DataFrame:
-    """``host`` and ``template``, the hashes of subtrees on at least ``share`` of the host's pages."""
-    known = parsed.where("host != ''")
+    """``host`` and ``template``, the hashes of subtrees on at least ``share`` of the host's pages.
+
+    Pages with the same texts count once, so an article does not become template by its copies.
+    """
     subtrees = F.array_distinct(F.flatten(F.col("blocks.around")))
+    known = stored(
+        parsed.where("host != ''").select("host", F.xxhash64("blocks.text").alias("content"), F.struct("in_article", subtrees.alias("subtrees")).alias("page"))
+        .groupBy("host", "content").agg(F.min("page").alias("page")).select("host", "page.*"), "contents")
     counts = (
-        known.select("host", "in_article", F.explode(subtrees).alias("hash"))
+        known.select("host", "in_article", F.explode("subtrees").alias("hash"))
         .groupBy("host", "hash").agg(F.count("*").alias("n"), F.max("in_article").alias("in_article"))
     )
     totals = known.groupBy(F.col("host").alias("of")).agg(F.count("*").alias("pages")).where(F.col("pages") >= least_pages)
@@ -241,7 +246,7 @@ def extract_main_text(pages: DataFrame, share: float = SHARE, least_pages: int =
 
     One output row per input row. Null and empty pages, and pages of furniture only, give an empty
     text; a null or odd url joins no template; pages are read whole whatever their length; repeated
-    rows are extracted each and count towards their host's template. Other columns are left out.
+    rows are extracted each and count once towards their host's template. Other columns are left out.
     """
     parsed = stored(parse_pages(pages), "pages")
     templates = stored(site_templates(parsed, share, least_pages), "templates")

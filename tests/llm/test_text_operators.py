@@ -135,6 +135,18 @@ def test_page_text(spark):
     assert found[20] == "H x" and found[21] == found[22] == found[23] == ""
 
 
+def test_copied_articles_are_no_template(spark):
+    menu = "<div><span>Home</span> <span>Prices</span></div>"
+    copy = f"<body>{menu}<div><h2>Flood</h2><p>The river rose.</div></body>"
+    pages = [(i, f"https://a.example/{i}", copy) for i in range(90)]
+    pages += [(i, f"https://a.example/{i}", f"<body>{menu}<div><h2>T{i}</h2><p>Text {i}.</div></body>") for i in range(90, 100)]
+    pages += [(i, f"https://b.example/{i}", f"<body><article><p>{'Rain fell.' if i < 295 else i}</article></body>") for i in range(200, 300)]
+    rows = page_text.extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    found = {r.page_id: r.text for r in rows}
+    assert found[0] == found[89] == "Flood The river rose." and found[95] == "T95 Text 95."
+    assert found[200] == "Rain fell." and found[299] == "299"
+
+
 # --- nearest neighbours -----------------------------------------------------------------------
 
 
