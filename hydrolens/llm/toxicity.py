@@ -4,7 +4,8 @@ The subsequence kernel compares two strings by the letter sequences they share,
 at a price, so ``id-io.t`` and ``idxiot`` stay close to ``idiot``. A document is compared with a
 landmark string by its best matching word. The landmarks (word fragments typical of the toxic
 training texts) give a Nyström map of that kernel, on which a linear machine is trained and its
-margins are turned into probabilities.
+margins are turned into probabilities. Some toxic texts hold no single telling word but many words
+of one stem; so the machine also sees which stems begin an unusual share of a text's words.
 
 Learning runs on a bounded sample of the labelled rows; scoring reads every text whole, in
 parallel, and computes the kernel once per distinct word of a task.
@@ -25,6 +26,9 @@ from pyspark.sql import functions as F
 GAP = 0.6  # weight of every letter a matched subsequence spans
 LENGTH = 3  # letters of a subsequence
 LANDMARKS = 48
+STEMS = 24
+#: A stem has to find this many more toxic training texts than five times the others it finds.
+LEAST_GAIN = 5
 #: Score from which a text counts as toxic.
 TOXIC = 0.7
 #: Labelled texts of each class used for training; a documented bound, chosen by hash of the id.
@@ -103,6 +107,7 @@ class ToxicityModel:
     """Landmarks, the Nyström map, the machine's weights and the probability curve."""
 
     landmarks: list[str]
+    stems: dict[str, float]  # with the least share of words
     norms: np.ndarray
     root: np.ndarray
     weights: np.ndarray
@@ -119,17 +124,18 @@ class ToxicityModel:
             part = order[at : at + 4000]
             rows[part] = subsequence_kernel([clean[i] for i in part], self.landmarks)
         rows = np.minimum(rows / self.norms, 1.5) ** 3
-        return np.where(rows < 0.05, 0, rows)
+        begins = np.array([[w.startswith(stem) for stem in self.stems] for w in clean], np.float32).reshape(len(words), len(self.stems))
+        return np.column_stack([np.where(rows < 0.05, 0, rows), begins])
 
     def features(self, docs: Iterable[set[str]], known: dict[str, int], table: list[np.ndarray]) -> np.ndarray:
-        """One row per document: the best match of any of its words with each landmark.
+        """One row per document: the best match of any of its words with each landmark, and 1 for each stem that begins enough words.
 
         ``known`` and ``table`` keep the kernel rows of words between calls; most words match no
         landmark and share row 0.
         """
         docs = list(docs)
         if not table:
-            table.append(np.zeros((1, len(self.landmarks)), np.float32))
+            table.append(np.zeros((1, len(self.landmarks) + len(self.stems)), np.float32))
         new = list(set().union(*docs).difference(known))
         if new:
             rows = self.word_rows(new)
@@ -137,10 +143,13 @@ class ToxicityModel:
             known.update(dict.fromkeys(new, 0))
             known.update(zip([new[i] for i in some], range(len(table[0]), len(table[0]) + len(some))))
             table[0] = np.concatenate([table[0], rows[some]])
-        out = np.zeros((len(docs), len(self.landmarks)), np.float32)
+        marks, least = len(self.landmarks), np.array(list(self.stems.values()))
+        out = np.zeros((len(docs), table[0].shape[1]), np.float32)
         for i, words in enumerate(docs):
-            if rows := set(map(known.__getitem__, words)):
-                out[i] = table[0][list(rows)].max(axis=0)
+            if rows := [row for row in map(known.__getitem__, words) if row]:
+                found = table[0][rows]
+                out[i, :marks] = found[:, :marks].max(axis=0)
+                out[i, marks:] = (found[:, marks:].sum(axis=0) - 1) / len(words) >= least
         return out
 
     def probability(self, features: np.ndarray) -> np.ndarray:
@@ -177,6 +186,39 @@ def choose_landmarks(docs: list[set[str]], toxic: np.ndarray, most: int = LANDMA
     return out or ["toxic"]
 
 
+def choose_stems(docs: list[set[str]], toxic: np.ndarray, most: int = STEMS) -> dict[str, float]:
+    """Word beginnings whose share of a text's distinct words tells toxic texts, with the least share.
+
+    One word less than found counts, as a single one can be chance in a short text.
+    """
+    shares: dict[str, list[tuple[float, int]]] = {}
+    for i, words in enumerate(docs):
+        clean = [_NOT_WORD.sub("", w) for w in words]
+        for stem, n in Counter(w[:k] for w in clean for k in (3, 4, 5, 6) if len(w) >= k).items():
+            if n > 1:
+                shares.setdefault(stem, []).append(((n - 1) / len(words), i))
+    found = []
+    for stem, rows in shares.items():
+        if sum(toxic[i] for _, i in rows) < LEAST_GAIN:
+            continue
+        rows.sort(reverse=True)
+        share = np.array([v for v, _ in rows] + [0.0])
+        gain = np.where(share[:-1] > share[1:], np.cumsum([1 if toxic[i] else -5 for _, i in rows]), 0)
+        at = int(gain.argmax())
+        if gain[at] >= LEAST_GAIN:  # the cut-off lies halfway to the next text
+            found.append((stem, float(share[at] + share[at + 1]) / 2, {i for _, i in rows[: at + 1]}))
+    out: dict[str, float] = {}
+    taken: set[int] = set()
+    while found and len(out) < most:
+        gains = [(sum(1 if toxic[i] else -5 for i in ids - taken), len(stem), stem, least, ids) for stem, least, ids in found]
+        gain, _, stem, least, ids = max(gains, key=lambda g: g[:3])
+        if gain < LEAST_GAIN:
+            break
+        out[stem] = least
+        taken |= ids
+    return out
+
+
 def _fit_machine(x: np.ndarray, y: np.ndarray, cost: float = 10.0) -> tuple[np.ndarray, float]:
     """Linear machine with squared hinge loss, classes weighted equally, by Newton steps."""
     x = np.column_stack([x, np.ones(len(x))])
@@ -197,14 +239,16 @@ def _fit_machine(x: np.ndarray, y: np.ndarray, cost: float = 10.0) -> tuple[np.n
 def train(texts: list[str], toxic: list[int]) -> ToxicityModel:
     """A model from labelled texts; with one class only, it gives every text that class's side."""
     label = np.array(toxic, dtype=bool)
-    docs = [{_NOT_WORD.sub("", w) for w in words_of(t or "")} for t in texts]
-    marks = choose_landmarks(docs, label)
+    docs = [words_of(t or "") for t in texts]
+    marks = choose_landmarks([{_NOT_WORD.sub("", w) for w in words} for words in docs], label)
+    stems = choose_stems(docs, label)
     own = subsequence_kernel(marks, marks)
     norms = np.maximum(np.diag(own), 1e-9).astype(np.float32)
     gram = np.minimum((own / norms + (own / norms).T) / 2, 1.5) ** 3
     value, vector = np.linalg.eigh(gram)
-    root = (vector / np.sqrt(np.maximum(value, 0.05))) @ vector.T
-    model = ToxicityModel(marks, norms, root.astype(np.float32), np.zeros(len(marks)), 0.0, 1.0, 0.0)
+    root = np.eye(len(marks) + len(stems))
+    root[: len(marks), : len(marks)] = (vector / np.sqrt(np.maximum(value, 0.05))) @ vector.T
+    model = ToxicityModel(marks, stems, norms, root.astype(np.float32), np.zeros(len(root)), 0.0, 1.0, 0.0)
     if label.all() or not label.any():
         model.bias = 3.0 if len(label) and label.all() else -3.0
         return model
@@ -213,6 +257,7 @@ def train(texts: list[str], toxic: list[int]) -> ToxicityModel:
     known, table = {}, []
     x = model.features(docs, known, table)
     telling = (x[label] > 0.9).mean(axis=0) > 100 * (x[~label] > 0.9).mean(axis=0)
+    telling[len(marks) :] = False
     sentences = [
         {_NOT_WORD.sub("", w) for w in words_of(part)}
         for t, toxic_text in zip(texts, label) if toxic_text

@@ -62,6 +62,18 @@ def test_toxicity_on_held_out_texts():
     assert score(["you z-o-n.k-e-r"])[0] >= toxicity.TOXIC
 
 
+def test_toxicity_by_the_share_of_a_stem():
+    # texts made up for the test; single words that begin with "mur" are harmless, many are not
+    def text(seed, n):
+        rng = random.Random(seed)
+        return " ".join([prose(seed, 80), *("mur" + "".join(rng.choices("abcdefghijklmnop", k=5)) for _ in range(n))])
+
+    bad, good = [text(i, 9) for i in range(90)], [text(1000 + i, i % 4) for i in range(90)]
+    model = toxicity.train(bad[:60] + good[:60], [1] * 60 + [0] * 60)
+    score = model.probability(model.features([toxicity.words_of(t) for t in bad[60:] + good[60:]], {}, []))
+    assert (score[:30] >= toxicity.TOXIC).mean() > 0.95 and (score[30:] < toxicity.TOXIC).mean() > 0.95
+
+
 def test_toxicity_odd_rows(spark, odd, empty):
     labels = spark.createDataFrame([(5, 1), (6, 0), (None, 1), (1, None), (99, 1)], "doc_id long, toxic int")
     model = toxicity.train_on_labels(odd, labels)
