@@ -34,8 +34,9 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages of benchmark items."""
-    leaks = decontaminate.find_leaks(docs, table(spark, sf_dir, "benchmark")).select(F.col("doc_id").alias("of")).distinct()
-    return docs.join(leaks, F.col("doc_id").eqNullSafe(F.col("of")), "left_anti")
+    row = F.xxhash64(docs["doc_id"], docs["text"])  # ids can be null or shared
+    leaks = decontaminate.find_leaks(docs.select(row.alias("doc_id"), "text"), table(spark, sf_dir, "benchmark"))
+    return docs.join(leaks.select(F.col("doc_id").alias("of")).distinct(), row == F.col("of"), "left_anti")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

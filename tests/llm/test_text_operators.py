@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from hydrolens.llm import (
     decontaminate, licences, lm_scores, near_dedup, neighbours, page_text, pieces, repeats, token_counts, toxicity,
 )
@@ -350,3 +351,10 @@ def test_leaks_with_every_fourth_word_changed_and_of_short_items(spark):
     ]
     found = decontaminate.mark_leaks(spark.createDataFrame(rows, "doc_id long, text string"), items).collect()
     assert {r.doc_id: r.item_ids for r in found} == {1: [1], 2: [2], 3: [3], 4: [4], 5: [5], 6: [], 7: []}
+
+
+def test_a_leak_without_id_drops_no_other_document(spark, tmp_path):
+    spark.createDataFrame([(1, prose(90, 30))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame([(None, prose(90, 30)), (None, prose(91, 30)), (2, prose(92, 30)), (3, None)], "doc_id long, text string")
+    left = corpus_pipeline.drop_leaks(spark, docs, str(tmp_path)).collect()
+    assert {(r.doc_id, r.text) for r in left} == {(None, prose(91, 30)), (2, prose(92, 30)), (3, None)}
