@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hydrolens.llm import decontaminate, licences, lm_scores, near_dedup, neighbours, page_text, pieces, repeats, token_counts, toxicity
+from hydrolens.llm import decontaminate, licences, lm_scores, near_dedup, neighbours, page_text, pieces, quality, repeats, token_counts, toxicity
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -30,6 +30,11 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Probability that each document is of good quality, learned from two thirds of the labelled ones."""
+    return quality.score_texts(table(spark, root, "documents"), table(spark, root, "labels"))
+
+
 def page_main_texts(spark: SparkSession, root: str) -> DataFrame:
     """The article text of each web page."""
     return page_text.extract_main_text(table(spark, root, "pages"))
