@@ -4,7 +4,7 @@ reductions (NDVI, soil moisture, water pixels).
 Matching AOI boxes with scene footprints is a range join. Both sides are cut into coarse spatial
 bins and equi-joined on the bin, then tested exactly; each pair is emitted only from the bin that
 holds the lower-left corner of the two boxes' intersection, so no de-duplication shuffle is
-needed. Pixels are joined on (scene_id, bin) rather than scene_id alone, which spreads one wide
+needed. Pixels are joined on tiles of their scene rather than the scene alone, which spreads one wide
 scene's pixels over many tasks instead of a single hot key.
 """
 
@@ -22,6 +22,9 @@ from hydrolens.operators.rain import DateLike, between_dates
 # Spatial bin size (degrees) of the range joins; about a scene footprint or smaller.
 BIN_DEG = 0.05
 
+# Tiles per side that a scene's pixels are spread over at most.
+MOST_TILES = 16
+
 SENTINEL2 = "sentinel-s2-l2a-cogs"
 LANDSAT = "landsat-c2l2-sr"
 SENTINEL1 = "sentinel-1-grd"
@@ -172,48 +175,55 @@ def water_scenes(scenes: DataFrame, constellations: str | Sequence[str]) -> Data
     )
 
 
+def _frames(pairs: DataFrame, bounds: DataFrame, scenes: DataFrame | None, tile_deg: float) -> DataFrame:
+    """``frame`` of each scene: corner and tile size of the grid that spreads its pixels over tasks."""
+    if scenes is None:
+        scenes = pairs.select("aoi_id", "scene_id").join(bounds, "aoi_id").groupBy("scene_id").agg(
+            *(f(c).alias(c) for f, c in ((F.min, "minx"), (F.min, "miny"), (F.max, "maxx"), (F.max, "maxy"))))
+    step = [F.greatest(F.lit(tile_deg), F.abs(F.col(f"max{c}") - F.col(f"min{c}")) / MOST_TILES).alias(f"d{c}") for c in "xy"]
+    return scenes.select("scene_id", F.struct("minx", "miny", "maxx", "maxy", *step).alias("frame"))
+
+
+def _tile(value: Column, c: str) -> Column:
+    """Tile of a coordinate within the scene's frame. What lies beyond the frame counts to its outer
+    tiles, so a box always covers the tiles of the pixels in it."""
+    low = F.least(F.col(f"frame.min{c}"), F.col(f"frame.max{c}"))
+    return F.greatest(F.lit(0), F.least(F.lit(MOST_TILES - 1), F.floor((value - low) / F.col(f"frame.d{c}")))).cast("int")
+
+
 def clip_pixels(
-    pairs: DataFrame, bounds: DataFrame, pixels: DataFrame, bin_deg: float = BIN_DEG
+    pairs: DataFrame, bounds: DataFrame, pixels: DataFrame, tile_deg: float = BIN_DEG, scenes: DataFrame | None = None
 ) -> DataFrame:
     """Distinct pixels of each matched scene whose centre lies in the AOI box (half-open:
     minx <= lon < maxx, miny <= lat < maxy), all bands as stored.
 
-    The AOI boxes are keyed by the bins that the scene's pixels really fall into, wherever the
-    catalogue places the scene, so results do not depend on the bin size and a region-sized AOI
-    does not multiply every scene by all of its bins."""
-    used = pixels.select(
-        "scene_id", _bin(F.col("lon"), bin_deg).alias("bx"), _bin(F.col("lat"), bin_deg).alias("by")
-    ).distinct()
-    keyed = pairs.select("aoi_id", "scene_id").join(bounds, "aoi_id").join(used, "scene_id").filter(
-        F.col("bx").between(_bin(F.col("minx"), bin_deg), _bin(F.col("maxx"), bin_deg))
-        & F.col("by").between(_bin(F.col("miny"), bin_deg), _bin(F.col("maxy"), bin_deg))
-    )
-    pix = pixels.select(
-        "scene_id", "px", "py", "lon", "lat", *BANDS,
-        _bin(F.col("lon"), bin_deg).alias("bx"),
-        _bin(F.col("lat"), bin_deg).alias("by"),
+    Pixels are read and shuffled once, by tiles of their scene, and lose their copies before AOIs
+    multiply them. The tiles come from the footprints in ``scenes`` (one row per scene), or else from
+    the AOI boxes; pixels outside the footprint are kept, and no result depends on the tiles."""
+    frames = _frames(pairs, bounds, scenes, tile_deg)
+    boxes = pairs.select("aoi_id", "scene_id").join(bounds, "aoi_id").join(frames, "scene_id").select(
+        "aoi_id", "scene_id", "minx", "miny", "maxx", "maxy",
+        F.explode(F.sequence(_tile(F.col("minx"), "x"), _tile(F.col("maxx"), "x"))).alias("tx"), "frame",
     )
-    # The pixel table is the largest input. It is shuffled once on (scene_id, bx, by), and the
-    # de-duplication below reuses that partitioning.
-    joined = pix.join(keyed, ["scene_id", "bx", "by"]).filter(
+    boxes = boxes.select("*", F.explode(F.sequence(_tile(F.col("miny"), "y"), _tile(F.col("maxy"), "y"))).alias("ty")).drop("frame")
+    tile = ["scene_id", "tx", "ty"]
+    placed = pixels.select("scene_id", "px", "py", "lon", "lat", *BANDS).join(frames, "scene_id").select(
+        "scene_id", "px", "py", "lon", "lat", *BANDS, _tile(F.col("lon"), "x").alias("tx"), _tile(F.col("lat"), "y").alias("ty"))
+    once = placed.repartition(*tile).dropDuplicates([*tile, "px", "py"])
+    return once.join(boxes, tile).filter(
         (F.col("lon") >= F.col("minx"))
         & (F.col("lon") < F.col("maxx"))
         & (F.col("lat") >= F.col("miny"))
         & (F.col("lat") < F.col("maxy"))
-    )
-    # Copies share lon/lat and hence the bin, so de-duplicating on keys that include the join
-    # keys reuses the join's partitioning when the join shuffles.
-    return joined.dropDuplicates(["scene_id", "bx", "by", "aoi_id", "px", "py"]).select(
-        "aoi_id", "scene_id", "px", "py", "lon", "lat", *BANDS
-    )
+    ).select("aoi_id", "scene_id", "px", "py", "lon", "lat", *BANDS)
 
 
 def scene_pixels(aois: DataFrame, scenes: DataFrame, pixels: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
     """Clipped pixels from raw tables (optionally for a given subset of pairs)."""
-    bounds = aoi_bounds(aois)
+    bounds, catalogue = aoi_bounds(aois), clean_scenes(scenes)
     if pairs is None:
-        pairs = match_scenes(bounds, clean_scenes(scenes)).select("aoi_id", "scene_id")
-    return clip_pixels(pairs, bounds, pixels)
+        pairs = match_scenes(bounds, catalogue).select("aoi_id", "scene_id")
+    return clip_pixels(pairs, bounds, pixels, scenes=catalogue)
 
 
 def pixel_ndvi(clipped: DataFrame) -> DataFrame:

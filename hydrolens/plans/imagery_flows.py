@@ -37,7 +37,7 @@ def ndvi_events(
     bounds = aoi_bounds(subset)
     catalogue = im.filter_scenes(im.clean_scenes(scenes), collection, start, end, cloud_cover, platforms)
     pairs = im.match_scenes(bounds, catalogue).select("aoi_id", "scene_id", "acquired_at", "platform", "collection")
-    clipped = im.clip_pixels(pairs, bounds, pixels.where("nir is not null and red is not null"))
+    clipped = im.clip_pixels(pairs, bounds, pixels.where("nir is not null and red is not null"), scenes=catalogue)
     means = im.scene_means(pairs, im.pixel_ndvi(clipped), "ndvi", fill=0.0)
     constellation = F.when(F.col("collection").contains("sentinel-s2"), F.lit("sentinel-2")).otherwise(F.col("platform"))
     out = pairs.join(means, ["aoi_id", "scene_id"]).withColumn("constellation", constellation)
@@ -63,7 +63,7 @@ def soil_moisture_pixels(
     bounds = aoi_bounds(aois)
     radar = radar_scenes(scenes, start, end, orbit_state)
     pairs = im.match_scenes(bounds, radar).select("aoi_id", "scene_id", "acquired_at")
-    clipped = im.clip_pixels(pairs, bounds, pixels.where("vv is not null"))
+    clipped = im.clip_pixels(pairs, bounds, pixels.where("vv is not null"), scenes=radar)
     return pairs, im.pixel_soil_moisture(clipped)
 
 
@@ -115,12 +115,15 @@ def water_extent_events(
 ) -> DataFrame:
     """``water_extents`` events: water pixels per acquisition of the constellation(s).
 
-    Clipped images are cut into patches of ``patch_size``, handed to the model (default: the
-    NDWI > 0 rule), and the masks are mosaicked back before counting."""
+    By default a pixel is water by the NDWI > 0 rule. For a model, clipped images are cut into
+    patches of ``patch_size`` and the masks are mosaicked back before counting."""
     bounds, chosen, pairs = water_pairs(_aoi_subset(aois, aoi_ids), scenes, constellation, start, end)
-    clipped = im.clip_pixels(pairs, bounds, pixels)
-    masks = pt.segment_patches(pt.sparse_patches(clipped, patch_size), load_model)
-    counts = pt.water_counts_from_masks(pairs, masks, patch_size)
+    clipped = im.clip_pixels(pairs, bounds, pixels, scenes=chosen)
+    if load_model is None:
+        counts = im.water_pixel_counts(pairs, clipped)
+    else:
+        masks = pt.segment_patches(pt.aligned_patches(clipped, patch_size), load_model)
+        counts = pt.water_counts_from_masks(pairs, masks, patch_size)
     out = pairs.join(counts, ["aoi_id", "scene_id"]).withColumnRenamed("label", "constellation")
     return out.select(
         F.array(F.lit("water_extents")).alias("labels"),

@@ -401,7 +401,7 @@ def scene_ndvi_means(spark, root):
     bounds = ao.aoi_bounds(t.aois)
     catalogue = im.clean_scenes(t.scenes)
     pairs = im.match_scenes(bounds, catalogue).select("aoi_id", "scene_id")
-    clipped = im.clip_pixels(pairs, bounds, t.pixels)
+    clipped = im.clip_pixels(pairs, bounds, t.pixels, scenes=catalogue)
     return im.scene_means(pairs, im.pixel_ndvi(clipped), "ndvi", fill=0.0)
 
 
@@ -415,8 +415,8 @@ def pixel_soil_moisture(spark, root, start=None, end=None, orbit_state="all"):
 def scene_water_pixels_by_constellation(spark, root, constellations=tuple(im.WATER_RULES)):
     """Water pixels per AOI and acquisition for several constellations in one pass, labelled."""
     t = _t(spark, root)
-    bounds, _, pairs = fl.water_pairs(t.aois, t.scenes, constellations)
-    counts = im.water_pixel_counts(pairs, im.clip_pixels(pairs, bounds, t.pixels))
+    bounds, chosen, pairs = fl.water_pairs(t.aois, t.scenes, constellations)
+    counts = im.water_pixel_counts(pairs, im.clip_pixels(pairs, bounds, t.pixels, scenes=chosen))
     return pairs.join(counts, ["aoi_id", "scene_id"]).select(
         "aoi_id", "scene_id", F.to_date("acquired_at").alias("datetime"), F.col("label").alias("constellation"), "water_pixels")
 
@@ -424,9 +424,9 @@ def scene_water_pixels_by_constellation(spark, root, constellations=tuple(im.WAT
 def surface_water_occurrence(spark, root):
     """How often each location of an AOI was under water, and in how many calendar months."""
     t = _t(spark, root)
-    bounds, _, pairs = fl.water_pairs(t.aois, t.scenes, tuple(im.WATER_RULES))
+    bounds, chosen, pairs = fl.water_pairs(t.aois, t.scenes, tuple(im.WATER_RULES))
     valid = F.col("green").isNotNull() & F.col("nir").isNotNull() & ~F.isnan("green") & ~F.isnan("nir") & (F.col("green") + F.col("nir") != 0)
-    clipped = im.clip_pixels(pairs, bounds, t.pixels).where(valid).join(pairs.select("aoi_id", "scene_id", "acquired_at"), ["aoi_id", "scene_id"])
+    clipped = im.clip_pixels(pairs, bounds, t.pixels, scenes=chosen).where(valid).join(pairs.select("aoi_id", "scene_id", "acquired_at"), ["aoi_id", "scene_id"])
     wet = (F.col("green") - F.col("nir")) / (F.col("green") + F.col("nir")) > 0
     # months as bits of a number, so that a location's rows aggregate partially
     month = F.when(wet, F.call_function("shiftleft", F.lit(1), F.month("acquired_at")))
@@ -441,7 +441,7 @@ def scene_water_pixels(spark, root):
     bounds = ao.aoi_bounds(t.aois)
     optical = im.clean_scenes(t.scenes).filter(F.col("collection").isin(*im.OPTICAL))
     pairs = im.match_scenes(bounds, optical).select("aoi_id", "scene_id")
-    return im.water_pixel_counts(pairs, im.clip_pixels(pairs, bounds, t.pixels))
+    return im.water_pixel_counts(pairs, im.clip_pixels(pairs, bounds, t.pixels, scenes=optical))
 
 
 def image_patches(spark, root, size=pt.PATCH_SIZE):
@@ -529,7 +529,7 @@ def water_body_components(spark, root):
     bounds = ao.aoi_bounds(t.aois)
     optical = im.clean_scenes(t.scenes).filter(F.col("collection").isin(*im.OPTICAL))
     pairs = im.match_scenes(bounds, optical).select("aoi_id", "scene_id")
-    clipped = im.clip_pixels(pairs, bounds, t.pixels)
+    clipped = im.clip_pixels(pairs, bounds, t.pixels, scenes=optical)
     return water_bodies(clipped.filter(is_water(F.col("green"), F.col("nir"))))
 
 
