@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hydrolens.sources.posts import mark_numbers
+
 
 def json_object(struct: Column, keep_nulls: bool = False) -> Column:
     """JSON text of a struct. Infinite numbers are written as the bare tokens ``Infinity`` and
@@ -50,7 +52,7 @@ MAIN_VALUE = {
 
 def main_value(label: Column, keyed_values: Column) -> Column:
     """An event's main value as a double; NULL if it is absent or no number."""
-    document = F.try_parse_json(F.regexp_replace(keyed_values, r"([:,\[]\s*)(-?Infinity|NaN)(?=\s*[,}\]])", "$1null"))
+    document = F.try_parse_json(mark_numbers(keyed_values))
     out = F.lit(None).cast("double")
     for name, key in MAIN_VALUE.items():
         kind = F.schema_of_variant(F.try_variant_get(document, f"$.{key}", "variant"))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hydrolens.operators.aoi import usable_aois
-from hydrolens.session import checkpoint_root
+from hydrolens.session import stored
 from hydrolens.sources.tables import GridSpec
 
 # Weights below this are rounding noise of the edge sums.
@@ -160,9 +160,11 @@ def shared_footprints(weights: DataFrame, materialize: bool = False) -> tuple[Da
     unchanged. On a coarse grid many small AOIs fall inside the same cell; their series are then
     computed once, and :func:`expand_footprints` copies results back to every member.
 
-    With ``materialize`` the small per-AOI footprint table (one row per AOI) is checkpointed
-    once, so both outputs read it instead of recomputing the weights.
+    With ``materialize`` the weights are written once to the shared folder, and so is the footprint
+    of each AOI, so that no later step computes them again.
     """
+    if materialize:
+        weights = stored(weights, "weights")
     totals = weights.groupBy("aoi_id").agg(F.sum("weight").alias("whole"))
     normalised = weights.join(totals, "aoi_id").withColumn("wn", F.col("weight") / F.col("whole"))
     # A footprint is told by its number of cells and two independent sums over their hashes, which
@@ -175,8 +177,7 @@ def shared_footprints(weights: DataFrame, materialize: bool = False) -> tuple[Da
     ids = per_aoi.groupBy(*fp).agg(F.min("aoi_id").alias("fid"))
     tagged = per_aoi.join(ids, fp).select("aoi_id", "fid")
     if materialize:
-        checkpoint_root(weights.sparkSession)
-        tagged = tagged.checkpoint()
+        tagged = stored(tagged, "footprints")
     members = tagged.select("aoi_id", "fid")
     footprint_weights = (
         normalised.join(tagged.filter(F.col("aoi_id") == F.col("fid")).select("aoi_id"), "aoi_id")

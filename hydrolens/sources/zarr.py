@@ -50,6 +50,11 @@ def _chunks(name: str, spec: dict) -> list[tuple[str, tuple[int, ...]]]:
 def _checked(spec: dict) -> dict:
     if (spec.get("compressor") or {}).get("id") not in (None, "zlib", "gzip") or spec.get("filters"):
         raise ValueError("unknown compressor")
+    kind = np.dtype(spec["dtype"])
+    if kind.kind not in "iuf" or len(spec["shape"]) != len(spec["chunks"]):
+        raise ValueError("unknown layout")
+    if spec["fill_value"] not in (None, "NaN"):
+        kind.type(spec["fill_value"])
     return spec
 
 

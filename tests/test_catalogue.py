@@ -183,3 +183,24 @@ def test_refresh_jobs_touch_only_targets(spark, name):
             assert {k: v for k, v in after.items() if k not in keys} == {k: v for k, v in before.items() if k not in keys}
         else:
             assert text == stored[aoi_id]
+
+
+def test_bare_numbers_are_told_from_text(spark):
+    # bodies made up for the test
+    event = '{"labels": "ndvi", "aoi_id": 1, "datetime": "2020-01-02", "keyed_values": %s}'
+    values = ['{"note": "a, NaN, b", "v": NaN}', r'{"note": "\", -Infinity, ", "v": -Infinity}', '{"v": [NaN, 1, Infinity]}', '{"v": "NaN"}', '{"v": NaNs}', '{"I": "N-", "v": -1}']
+    parsed = {r.post_id: r for r in posts.parse_posts(posts_df(spark, [(i, None, event % v) for i, v in enumerate(values)])).collect()}
+    assert [parsed[i].reason for i in range(6)] == [None, None, None, None, "unparseable", None]
+    assert parsed[0].keyed_values.replace(" ", "") == '{"note":"a,NaN,b","v":NaN}' and parsed[3].keyed_values.replace(" ", "") == '{"v":"NaN"}'
+    assert "-Infinity}" in parsed[1].keyed_values.replace(" ", "")
+
+
+def test_stored_baselines_take_numbers_only(spark):
+    # properties made up for the test
+    rain = '{"mean": {"1": "12.3", "2": "NaN", "3": 4, "4": 2.5, "note": 5}, "std": 7, "note": 5}'
+    seas = '{"1": {"mean": {"1.0": 1.5, "2.0": true}, "std": {"1.0": null}}, "note": 5}'
+    rows = [(1, '{"CHIRPS_SPI": %s, "SEAS_SPI": %s}' % (rain, seas)), (2, None), (3, "[1]"), (4, '{"CHIRPS_SPI": "x"')]
+    found, forecasts = props.stored_baselines(spark.createDataFrame(rows, "aoi_id long, properties string"))
+    assert {r.month: r["mean"] for r in found.where("aoi_id = 1 and mean is not null").collect()} == {3: 4.0, 4: 2.5}
+    assert found.count() == 48 and found.where("std is not null or (aoi_id > 1 and mean is not null)").isEmpty()
+    assert [(r.issue_month, r.lead, r["mean"], r["std"]) for r in forecasts.where("mean is not null or std is not null").collect()] == [(1, 1, 1.5, None)]

@@ -57,6 +57,19 @@ def test_cells_of_a_store(spark, layout):
     assert {(r.store_id, r.reason.split(":")[0]) for r in rejected.collect()} == {(1, "damaged chunk"), (2, "unreadable store")}
 
 
+def test_odd_metadata_rejects_only_its_store(spark):
+    # metadata made up for the test: each store lacks or garbles one entry
+    axes = {"time": np.arange(2), "member": np.arange(1), "step": np.arange(1, 2), "latitude": np.array([0.25]), "longitude": np.array([0.25])}
+    whole = store(np.ones((2, 1, 1, 1, 1)), axes, [1] * 5, "<f8", "C", ".", None, "NaN")
+    spec = json.loads(whole["tp/.zarray"])
+    odd = [{k: v for k, v in spec.items() if k != "fill_value"}, spec | {"dtype": "words"}, spec | {"dtype": "|O"}, spec | {"fill_value": "none"}, spec | {"chunks": [1]}]
+    rows = [(i, p, bytearray(json.dumps(o).encode() if p == "tp/.zarray" else c)) for i, o in enumerate([spec, *odd]) for p, c in whole.items()]
+    grids = spark.createDataFrame([("seasonal_forecast", 0.0, 0.0, 0.5, 0.5)], "cube string, x0 double, y0 double, dx double, dy double")
+    found, rejected = read_stores(spark.createDataFrame(rows, "store_id long, path string, content binary"), grids)
+    assert {r.store_id for r in found.collect()} == {0}
+    assert {r.store_id for r in rejected.where("path is null").collect()} == set(range(1, 6))
+
+
 def test_water_occurrence_adds_up_to_water_pixels(spark):
     root = data_dir("sf0.001")
     cells = {r.aoi_id: r[1] for r in jobs.surface_water_occurrence(spark, root).groupBy("aoi_id").sum("water").collect()}
