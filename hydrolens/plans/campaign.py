@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hydrolens.functions import geometry as geo
-from hydrolens.operators.aoi import distinct_targets, rain_rejects, with_position
+from hydrolens.operators.aoi import distinct_targets, eligible_for_rain, rain_rejects, with_position
 from hydrolens.plans import precipitation as pr
 from hydrolens.sources.sinks import _fs_exists, write_events
 from hydrolens.sources.tables import Tables
@@ -51,15 +51,19 @@ def run_campaign(
     todo = todo.withColumn("batch", F.floor(F.col("pos") / batch_size))
     # One small row per pending batch; the launcher loops over batches, not AOIs.
     batches = [r.batch for r in todo.select("batch").distinct().orderBy("batch").collect()]
+    if not batches:
+        return 0
+    # both cubes are reduced once for all pending AOIs; batches only score and write
+    grids = t.grid("rain"), t.grid("seasonal_forecast")
+    pending = eligible_for_rain(t.aois).join(todo, "aoi_id", "left_semi")
+    inputs = pr.zonal_inputs(pending, t.rain, t.seasonal_forecast, *grids)
     ran = 0
     for b in batches:
         if max_batches is not None and ran >= max_batches:
             break
         ids = todo.filter(F.col("batch") == b).select("aoi_id")
         chosen = t.aois.join(ids, "aoi_id", "left_semi")
-        idx = pr.precipitation_indices(
-            chosen, t.rain, t.seasonal_forecast, t.grid("rain"), t.grid("seasonal_forecast"), **flow_args
-        )
+        idx = pr.precipitation_indices(chosen, t.rain, t.seasonal_forecast, *grids, inputs=inputs, **flow_args)
         write_events(pr.precipitation_events(idx), events_path, fmt)
         rain_rejects(chosen).write.mode("append").parquet(f"{state_path}_rejects")
         ids.write.mode("append").parquet(state_path)

@@ -23,8 +23,9 @@ from hydrolens.plans import baselines as bl
 from hydrolens.plans import imagery_flows as fl
 from hydrolens.plans import panels
 from hydrolens.plans import precipitation as pr
+from hydrolens.plans import service
 from hydrolens.session import scratch_path
-from hydrolens.sources import geojson, ingest, posts, zarr
+from hydrolens.sources import event_store, geojson, ingest, posts, zarr
 from hydrolens.sources.sinks import read_snapshot, write_snapshot
 from hydrolens.sources.tables import Tables
 
@@ -152,7 +153,7 @@ def approx_daily_rain_quantiles(spark, root):
 
 def _forecast_chain(t: Tables, start=None, end=None):
     """(footprint members, cumulative series per footprint) for every usable AOI."""
-    members, fp = shared_footprints(cell_weights(t.aois, t.grid(FORECAST)))
+    members, fp = shared_footprints(cell_weights(t.aois, t.grid(FORECAST)), materialize=True)
     return members, fc.by_issue(fc.zonal_cumulative(t.seasonal_forecast, fp, start, end))
 
 
@@ -354,6 +355,23 @@ def event_store_reconciliation(spark, root):
     return ev.reconcile(stored, computed)
 
 
+def event_store_update(spark, root, start=pr.PRECIP_START, end=pr.PRECIP_END, store=None):
+    """Posted events, with all that the four flows cover in the period replaced by their new events.
+
+    The store is built under ``store``, by default in the shared folder."""
+    store = store or scratch_path(spark, "event-store")
+    service.import_posts(_t(spark, root).event_posts, store)
+    service.update_event_store(_t(spark, root), store, start, end)
+    return event_store.read_events(spark, store)
+
+
+def aoi_onboarding(spark, root, store=None, catalogue=None):
+    """Event history of all uploaded AOIs, after merging them into the catalogue with their baselines."""
+    store, catalogue = store or scratch_path(spark, "event-store"), catalogue or scratch_path(spark, "catalogue")
+    service.onboard_aois(_t(spark, root), store, catalogue)
+    return event_store.read_events(spark, store).drop("post_id")
+
+
 def latest_aoi_indicators(spark, root):
     """Latest event of each label for every AOI (dashboard view)."""
     return ev.latest_by_label(event_posts_ingest(spark, root))
