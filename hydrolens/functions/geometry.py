@@ -177,6 +177,17 @@ def intersects_ring(polygons: str, region_ring_sql: str) -> Column:
     return F.expr(_let(region_ring_sql, reg, body))
 
 
+def holds_point(polygons: str, x: str, y: str) -> Column:
+    """True when the point (x, y) lies in the shape or on its boundary, edges of holes included."""
+    def on_edge(ring: str) -> str:
+        return f"exists({_edges(ring)}, e -> {_segments_meet('e.a', 'e.b', 'pt', 'pt')})"
+
+    outer, hole = (f"({_inside_ring('pt', r)})" for r in ("q[0]", "h"))
+    in_hole = f"exists(slice(q, 2, size(q)), h -> {hole} AND NOT {on_edge('h')})"
+    body = f"exists({polygons}, q -> ({outer} OR {on_edge('q[0]')}) AND NOT {in_hole})"
+    return F.expr(_let(f"named_struct('x', {x}, 'y', {y})", "pt", body))
+
+
 def ring_bounds(points: Sequence[Sequence[float]]) -> tuple[float, float, float, float]:
     xs = [float(p[0]) for p in points]
     ys = [float(p[1]) for p in points]

@@ -7,7 +7,7 @@ match by key alone; only points in cells on the border are tested against the ou
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hydrolens.functions import geometry as geo
@@ -64,9 +64,9 @@ def points_in_polygons(points: DataFrame, shapes: DataFrame) -> DataFrame:
     are usable AOIs. Holes are outside, their edge is not.
     """
     levelled = _levelled(shapes)
-    levels = levelled.select("level").distinct()  # a few dozen at most, from metres to the globe
     border = _border_cells(levelled)
-    located = points.where("x is not null and y is not null").crossJoin(F.broadcast(levels)).select(
+    levels = [r.level for r in levelled.select("level").distinct().collect()]  # 30 at most, from metres to the globe
+    located = points.where("x is not null and y is not null").withColumn("level", F.explode(F.lit(levels).cast("array<int>"))).select(
         "point_id", "x", "y", "level", _cell(F.col("x"), F.col("level")).alias("cx"), _cell(F.col("y"), F.col("level")).alias("cy"))
     on_border = located.join(border, ["level", "cx", "cy"]).join(levelled.select("aoi_id", "polygons"), "aoi_id")
     tested = on_border.where(geo.holds_point("polygons", "x", "y")).select("point_id", "aoi_id")
@@ -81,15 +81,10 @@ def _inner_cells(levelled: DataFrame, border: DataFrame) -> DataFrame:
     cells = cells.select("aoi_id", "level", "cx", F.explode(F.sequence(_cell(F.col("miny"), level), _cell(F.col("maxy"), level))).alias("cy"))
     clear = cells.join(border, ["aoi_id", "level", "cx", "cy"], "left_anti")
     # neighbours in a column with no border between them are all inside or all outside, so one test serves a run
-    runs = clear.withColumn("run", F.col("cy") - F.row_number().over(_column())).groupBy("aoi_id", "level", "cx", "run").agg(
+    column = Window.partitionBy("aoi_id", "level", "cx").orderBy("cy")
+    runs = clear.withColumn("run", F.col("cy") - F.row_number().over(column)).groupBy("aoi_id", "level", "cx", "run").agg(
         F.min("cy").alias("low"), F.max("cy").alias("high"))
     size = F.pow(F.lit(2.0), level)
     middle = runs.withColumn("x", (F.col("cx") + 0.5) * size).withColumn("y", (F.col("low") + 0.5) * size)
     inside = middle.join(levelled.select("aoi_id", "polygons"), "aoi_id").where(geo.holds_point("polygons", "x", "y"))
     return inside.select("aoi_id", "level", "cx", F.explode(F.sequence("low", "high")).alias("cy"))
-
-
-def _column():
-    from pyspark.sql import Window
-
-    return Window.partitionBy("aoi_id", "level", "cx").orderBy("cy")

@@ -16,14 +16,18 @@ from hydrolens.operators import events as ev
 from hydrolens.operators import forecast as fc
 from hydrolens.operators import imagery as im
 from hydrolens.operators import patches as pt
+from hydrolens.operators import pixel_classifier
 from hydrolens.operators import properties as props
+from hydrolens.operators import radar_water
 from hydrolens.operators import rain as rn
+from hydrolens.operators.containment import points_in_polygons
 from hydrolens.operators.grid import cell_weights, expand_footprints, shared_footprints
 from hydrolens.plans import baselines as bl
 from hydrolens.plans import imagery_flows as fl
 from hydrolens.plans import panels
 from hydrolens.plans import precipitation as pr
 from hydrolens.plans import service
+from hydrolens.plans.models import classifier_model
 from hydrolens.session import scratch_path
 from hydrolens.sources import event_store, geojson, ingest, posts, zarr
 from hydrolens.sources.sinks import read_snapshot, write_snapshot
@@ -490,14 +494,18 @@ def water_extent_events(spark, root, constellation="sentinel-2", start=None, end
     return fl.water_extent_events(t.aois, t.scenes, t.pixels, constellation, None, start, end)
 
 
-def water_segmentation_model(spark, root):
-    """Water pixels per acquisition from a caller's segmentation model (a linear example here)."""
-    from hydrolens.plans.models import linear_water_model
+def water_segmentation_model(spark, root, weights=None):
+    """Water pixels per acquisition from a trained segmentation model, run on image patches.
 
+    The model learns from what each place mostly is. Its weights are saved under ``weights``, by default
+    in the shared folder, and every task classifies with the saved ones."""
     t = _t(spark, root)
-    events = fl.water_extent_events(
-        t.aois, t.scenes, t.pixels, list(im.WATER_RULES), None, None, None, load_model=linear_water_model()
-    )
+    learned = radar_water.train_optical_classifier(t.scenes, t.pixels)
+    model = None
+    if learned is not None:
+        folder = weights or scratch_path(spark, "optical-weights")
+        model = classifier_model(pixel_classifier.load(spark, folder, pixel_classifier.save(learned, spark, folder)))
+    events = fl.water_extent_events(t.aois, t.scenes, t.pixels, list(im.WATER_RULES), load_model=model)
     return events.select("aoi_id", "scene_id", "datetime", "constellation", "water_pixels")
 
 
@@ -538,6 +546,26 @@ def aoi_monthly_panel(spark, root):
     )
 
 
+def waterbody_rain_response(spark, root):
+    """How each water body's extent follows rainfall in the basins that hold it, up to half a year later."""
+    t = _t(spark, root)
+    usable = ao.usable_aois(t.aois)
+    bodies, basins = usable.where(ao.has_label("waterbody")), usable.where(ao.has_label("basin"))
+    centres = ao.aoi_centroids(bodies).withColumnRenamed("aoi_id", "point_id")
+    members = points_in_polygons(centres, basins).select(F.col("point_id").alias("aoi_id"), F.col("aoi_id").alias("basin_id")).where("aoi_id != basin_id")
+    water = fl.water_extent_events(bodies, t.scenes, t.pixels, "sentinel-2")
+    largest = water.groupBy("aoi_id", F.trunc("datetime", "month").alias("month_start")).agg(F.max("water_pixels").alias("water_max"))
+    return panels.rain_response(largest, rn.observed_spi(basins, t.rain, cell_weights(basins, t.grid(RAIN))), members)
+
+
+def radar_water_mapping(spark, root, weights=None):
+    """Water on every radar image, by a classifier learned where optical images show water.
+
+    The learned weights are saved under ``weights``, by default in the shared folder, and loaded from there."""
+    t = _t(spark, root)
+    return radar_water.map_radar_water(t.scenes, t.pixels, weights or scratch_path(spark, "radar-weights"))
+
+
 def water_body_components(spark, root):
     """Number and largest size of connected water bodies per AOI acquisition."""
     from hydrolens.functions.indices import is_water

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import numpy as np
 
+from hydrolens.operators.pixel_classifier import PixelClassifier
+
 
 def linear_water_model(coef: tuple[float, float, float] = (0.0, 1.0, -1.0), bias: float = 0.0):
     """A linear pixel classifier ``coef . (red, green, nir) + bias > 0``; missing bands mean
@@ -22,3 +24,12 @@ def linear_water_model(coef: tuple[float, float, float] = (0.0, 1.0, -1.0), bias
         return predict
 
     return load
+
+
+def classifier_model(classifier: PixelClassifier):
+    """A trained classifier of red, green and near infrared as a model factory."""
+
+    def load():
+        return classifier.predict_array
+
+    return load
