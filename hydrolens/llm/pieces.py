@@ -18,13 +18,17 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Letters of text whose distinct words share one forward pass; bounds a task's memory.
-LETTERS_AT_ONCE = 2_000_000
+LETTERS_AT_ONCE = 1_000_000
 #: Odd factor of the hash by which pieces are looked up.
 FACTOR = 0x9E3779B97F4A7C15
+#: Odd factor that spreads the hashes of short pieces over all first bits.
+SPREAD = np.uint64(0xD6E8FEB86659FD93)
 _WORD = re.compile(r" *[^ \n]+|\n| +").findall
 
 
@@ -76,15 +80,19 @@ class PieceLattice:
             raise ValueError(f"{path}: the model has no pieces for single bytes, so decoding would lose text")
         self.longest = max(map(len, self.weight))
         self.least = min(w for _, w in self.weight.values())
-        coded = np.array([self._hash(piece) for piece in self.weight], np.uint64)
+        coded = np.array([self._hash(piece) for piece in self.weight], np.uint64) * SPREAD
         order = np.argsort(coded)
         self.hashes = coded[order]
         if (self.hashes[1:] == self.hashes[:-1]).any():
             raise ValueError(f"{path}: two pieces share a hash")
-        self.maybe = np.zeros(1 << 20, bool)  # by the first bits of a hash: whether any piece has them
-        self.maybe[self.hashes >> np.uint64(44)] = True
+        # by the first bits of a hash: whether any piece has them, and the first that does
+        prefix = self.hashes >> np.uint64(44)
+        self.maybe, self.near = np.zeros(1 << 20, bool), np.zeros(1 << 20, np.int32)
+        self.maybe[prefix] = True
+        self.near[prefix[::-1]] = np.arange(len(prefix), dtype=np.int32)[::-1]
+        self.crowd = int(np.unique(prefix, return_counts=True)[1].max())  # most pieces with the same first bits
         ids, weights = zip(*self.weight.values())
-        self.ids, self.weights = np.array(ids)[order], np.array(weights)[order]
+        self.ids, self.weights = np.array(ids, np.int32)[order], np.array(weights)[order]
 
     @staticmethod
     def _hash(piece: str) -> int:
@@ -107,7 +115,11 @@ class PieceLattice:
             at = end
         before = np.cumsum([0] + [len(e[0]) for e in edges])
         start = np.concatenate([[0], *(e[3] + n for e, n in zip(edges, before))])
-        reach, size, piece = map(np.concatenate, list(zip(*edges))[:3]) if edges else (np.empty(0),) * 3
+        joined = []
+        for k in range(3):  # one kind of array after the other, so that little is held twice
+            joined.append(np.concatenate([e[k] for e in edges]) if edges else np.empty(0))
+            edges = [(*e[:k], None, *e[k + 1 :]) for e in edges]
+        reach, size, piece = joined
         return Lattices(dict(zip(order, range(len(order)))), first, start, reach, size, piece)
 
     def _edges(self, letters: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -116,19 +128,22 @@ class PieceLattice:
         coded = np.ones(letters.shape, np.uint64)
         for size in range(1, min(self.longest, letters.shape[1]) + 1):
             coded = coded[:, : letters.shape[1] - size + 1] * np.uint64(FACTOR) + letters[:, size - 1 :]
-            word, letter = np.nonzero(self.maybe[coded >> np.uint64(44)] & inside[:, size - 1 :])
-            wanted = coded[word, letter]
-            near = np.minimum(np.searchsorted(self.hashes, wanted), len(self.hashes) - 1)
+            spread = coded * SPREAD
+            word, letter = np.nonzero(self.maybe[spread >> np.uint64(44)] & inside[:, size - 1 :])
+            wanted = spread[word, letter]
+            near = self.near[wanted >> np.uint64(44)]
+            for _ in range(self.crowd - 1):
+                near += (self.hashes[near] < wanted) & (near < len(self.hashes) - 1)
             true = self.hashes[near] == wanted
-            word, letter, near = word[true], letter[true] + size - 1, near[true]
-            found.append((word, letter, np.full(len(word), size), self.weights[near], self.ids[near]))
+            word, letter, near = word[true].astype(np.int32), (letter[true] + size - 1).astype(np.int32), near[true]
+            found.append((word, letter, np.full(len(word), size, np.uint8), self.weights[near], self.ids[near]))
             if size == 1:  # letters outside the vocabulary are written as bytes
                 rest = inside.copy()
                 rest[word, letter] = False
                 word, letter = np.nonzero(rest)
                 code = letters[word, letter].astype(np.int64)
                 n_bytes = 1 + (code > 0x7F) + (code > 0x7FF) + (code > 0xFFFF)
-                found.append((word, letter, np.ones(len(word), np.int64), self.least**n_bytes, -1 - code))
+                found.append((word.astype(np.int32), letter.astype(np.int32), np.ones(len(word), np.uint8), self.least**n_bytes, (-1 - code).astype(np.int32)))
         return tuple(map(np.concatenate, zip(*found)))
 
     def _forward(self, words: list[str], lengths: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -210,22 +225,24 @@ def encode_texts(docs: DataFrame, model_file: str) -> DataFrame:
     texts are read whole. ``model_file`` must be readable on every executor.
     """
 
-    @F.pandas_udf("piece_ids array<int>, lossless boolean")
-    def encode(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = _lattice(model_file)
-        for keys, texts in batches:
-            part = (texts.str.len().cumsum() // LETTERS_AT_ONCE).to_numpy()
-            ids, same = [], []
-            for some in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(part)) + 1):
-                own = texts.iloc[some].tolist()
-                words = [_WORD(" " + t) if t else [] for t in own]
-                found = lattice.sample(lattice.forward(set().union(*words)), words, [crc32(k.encode()) for k in keys.iloc[some]])
-                same += [lattice.decode(i.tolist()) == t for i, t in zip(found, own)]
-                ids += found
-            yield pd.DataFrame({"piece_ids": ids, "lossless": same})
-
-    coded = docs.select("doc_id", encode(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.coalesce("text", F.lit(""))).alias("coded"))
-    return coded.select("doc_id", "coded.piece_ids", F.size("coded.piece_ids").alias("n_pieces"), "coded.lossless")
+        for batch in batches:
+            part = np.cumsum(pc.utf8_length(batch.column("text")).to_numpy(zero_copy_only=False)) // LETTERS_AT_ONCE
+            ends = [*(np.flatnonzero(np.diff(part)) + 1), len(batch)]
+            for start, end in zip([0, *ends], ends):  # texts become Python objects, and pieces leave, part by part
+                some = batch.slice(start, end - start)
+                texts = some.column("text").to_pylist()
+                words = [_WORD(" " + t) if t else [] for t in texts]
+                ids = lattice.sample(lattice.forward(set().union(*words)), words, [crc32(k.encode()) for k in some.column("key").to_pylist()])
+                same = [lattice.decode(i.tolist()) == t for i, t in zip(ids, texts)]
+                offsets = np.concatenate([[0], np.cumsum([len(i) for i in ids])]).astype(np.int32)
+                pieces = pa.ListArray.from_arrays(offsets, np.concatenate([np.empty(0, np.int32), *ids]))
+                yield pa.RecordBatch.from_arrays([some.column("doc_id"), pieces, pa.array(same, pa.bool_())], ["doc_id", "piece_ids", "lossless"])
+
+    rows = docs.select("doc_id", F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("key"), F.coalesce("text", F.lit("")).alias("text"))
+    coded = rows.mapInArrow(encode, f"doc_id {dict(docs.dtypes)['doc_id']}, piece_ids array<int>, lossless boolean")
+    return coded.select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"), "lossless")
 
 
 def decode_pieces(rows: DataFrame, model_file: str) -> DataFrame:
