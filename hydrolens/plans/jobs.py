@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from hydrolens.functions import geometry as geo
 from hydrolens.operators import aoi as ao
+from hydrolens.operators import drought
 from hydrolens.operators import events as ev
 from hydrolens.operators import forecast as fc
 from hydrolens.operators import imagery as im
@@ -240,6 +241,21 @@ def forecast_skill_by_lead(spark, root):
     return fc.forecast_skill(forecast_idx, z.leads, backcast)
 
 
+def drought_area_share(spark, root, threshold=drought.DRY):
+    """How much of each eligible AOI is in drought, month by month."""
+    t = _t(spark, root)
+    weights = cell_weights(ao.eligible_for_rain(t.aois), t.grid(RAIN))
+    return drought.drought_area_share(drought.cell_indices(t.rain), weights, threshold)
+
+
+def drought_probability_forecast(spark, root, threshold=drought.DRY):
+    """Share of ensemble members that forecast a dry month, one to six months ahead."""
+    t = _t(spark, root)
+    members, footprints = shared_footprints(cell_weights(ao.eligible_for_rain(t.aois), t.grid(FORECAST)), materialize=True)
+    increments = fc.daily_increments(fc.by_issue(fc.zonal_cumulative(t.seasonal_forecast, footprints)))
+    return expand_footprints(drought.drought_probability(increments, threshold), members)
+
+
 # --- precipitation flow and campaign -----------------------------------------------------
 
 
