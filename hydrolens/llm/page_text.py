@@ -41,14 +41,25 @@ FURNITURE = frozenset(
     "aside audio button canvas datalist dialog embed fieldset footer form head iframe input map menu nav noscript object"
     " option script select style svg template textarea title video".split()
 )
-#: Words in class, id and role attributes that mark furniture.
+#: Words that name furniture in class, id and role attributes.
 CUES = frozenset(
-    "ad ads advert adverts advertisement advertisements advertising alert banner breadcrumb breadcrumbs comment comments"
-    " complementary consent contentinfo cookie cookies dialog discussion disqus footer gdpr login masthead menu modal nav"
-    " navbar navigation newsletter notice notices pagination pager popup promo promotion related replies respond search"
-    " share sharing sidebar signup social sponsor sponsored subscribe subscription teaser toolbar topbar widget".split()
+    "ad ads advert adverts advertisement advertisements advertising banner breadcrumb breadcrumbs comment comments"
+    " contentinfo cookie cookies consent disqus footer gdpr login masthead menu modal nav navbar navigation newsletter notice notices"
+    " pager pagination popup promo replies respond sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
-COMMENTS = frozenset("comment comments discussion disqus replies respond".split())
+#: Words that name furniture or the subject of a text. In an article they count only where links fill the element.
+DOUBTFUL = frozenset(
+    "alert complementary dialog discussion promotion related search share sharing subscription teaser".split()
+)
+#: Words that may stand beside those in a name; a name with any other word, such as share-prices, tells nothing.
+BESIDE = frozenset(
+    "area articles bar block body bottom box button buttons card container content desktop form global group header icon inner item"
+    " items left link links list main mobile module page panel post posts primary right row secondary section site slot sticky tabs"
+    " the toggle top unit with wrap wrapper".split()
+)
+COMMENTS = frozenset("comment comments disqus replies respond".split())
+#: Their ids are made from headings, so they tell what the text is about.
+TITLED = frozenset("h1 h2 h3 h4 h5 h6 p section".split())
 #: Start tags that end an open element of these names.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 #: An implied end never reaches beyond these.
@@ -104,7 +115,10 @@ class PageTree(HTMLParser):
         marks = set()
         for key, value in attrs:
             if key in ("class", "id", "role") and value:
-                marks.update(w.lower() for w in _CUE_WORDS.findall(value))
+                for name in value.split():
+                    words = {w.lower() for w in _CUE_WORDS.findall(name)}
+                    if words <= CUES | DOUBTFUL | BESIDE and (key != "id" or tag not in TITLED or words <= COMMENTS):
+                        marks |= words
             elif key == "hidden" or key == "aria-hidden" and value == "true" or key == "style" and value and re.search(r"display\s*:\s*none", value):
                 marks.add("#hidden")
         self.parent.append(self.open[-1])
@@ -129,11 +143,12 @@ class PageTree(HTMLParser):
         if self.name[self.open[-1]] not in ("script", "style") and (text := " ".join(data.split())):
             self.parts[self.open[-1]].append(text)
 
-    def sizes(self) -> list[int]:
-        """Characters of text in each subtree."""
+    def sizes(self, within: list[bool] | None = None) -> list[int]:
+        """Characters of text in each subtree, or only of the text within some elements."""
         size = [0] * len(self.name)
         for node, text in self.texts:
-            size[node] += len(text or "") if self.name[node] not in ("script", "style") else 0
+            if self.name[node] not in ("script", "style") and (within is None or within[node]):
+                size[node] += len("".join((text or "").split()))
         for node in range(len(self.name) - 1, 0, -1):
             size[self.parent[node]] += size[node]
         return size
@@ -154,13 +169,15 @@ class PageTree(HTMLParser):
 
     def furniture(self) -> list[bool]:
         """Elements within furniture, by name or by the words of their attributes."""
-        size = self.sizes()
+        size, linked = self.sizes(), self.sizes(self.inside([n == "a" for n in self.name]))
+        in_article = self.inside([n in ("article", "main") for n in self.name])
         holds = [n in ("article", "main", "h1") for n in self.name]
         for node in range(len(self.name) - 1, 0, -1):
             holds[self.parent[node]] |= holds[node]
         out = []
         for node, name in enumerate(self.name):
-            cued = bool(self.cues[node] & CUES) and name not in ("html", "body", "main")
+            doubtful = self.cues[node] & DOUBTFUL and (not in_article[node] or 2 * linked[node] > size[node])
+            cued = bool(self.cues[node] & CUES or doubtful) and name not in ("html", "body", "main")
             if cued and holds[node] and 2 * size[node] > size[0] and not self.cues[node] & COMMENTS:
                 cued = False  # a layout element around the article, such as "with-sidebar"
             header = name == "header" and not holds[node]

@@ -148,6 +148,40 @@ def test_page_text(spark):
     assert found[20] == "H x" and found[21] == found[22] == found[23] == ""
 
 
+def test_names_that_tell_the_subject_remove_no_text(spark):
+    # pages made up for the test
+    kept = [
+        '<h2 id="related-work">Related work</h2>', '<h2 id="search-and-rescue">Search and rescue</h2>',
+        '<section id="discussion"><h2>Discussion</h2><p>Rain matters.</p></section>', '<ul class="share-prices"><li>Oil 3</li><li>Gas 4</li></ul>',
+        '<p id="cookies">Cookies are baked.</p>', '<div class="related">See the river.</div>', '<div class="alert">Floods are due.</div>',
+    ]
+    gone = [
+        '<div class="related-posts"><a href="/a">Ten tips</a> <a href="/b">More</a></div>', '<div class="comment-list"><p>First!</p></div>',
+        '<section id="comments"><p>Nice.</p></section>', '<ul class="nav-tabs"><li>Home</li></ul>', '<div class="ad">Buy</div>', '<div id="share">Share <a>this page</a></div>',
+    ]
+    body = "<p>The river rose.</p>"
+    pages = [(i, "", f"<body><article>{body}{part}</article></body>") for i, part in enumerate(kept + gone)]
+    found = {r.page_id: r.text for r in page_text.extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    for i, part in enumerate(kept):
+        assert found[i] == " ".join(re.sub("<[^>]*>", " ", body + part).split())
+    assert {found[i] for i in range(len(kept), len(pages))} == {"The river rose."}
+
+
+def test_templates_of_small_sites_match_a_count(spark):
+    rng = random.Random(8)
+    sites = {f"s{k}.org": [rng.sample([f"Line {i}." for i in range(6)], 3) + [f"Own {k} {n}."] for n in range(rng.randrange(3, 7))] for k in range(12)}
+    pages = [(host, n, lines) for host, own in sites.items() for n, lines in enumerate(own)]
+    rows = [(i, f"http://{host}/{n}", "".join(f"<div>{line}</div>" for line in lines)) for i, (host, n, lines) in enumerate(pages)]
+    rows += [(len(rows), None, "<div>Line 1.</div>"), (len(rows) + 1, "http://s0.org/none", None)]
+    found = page_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string"), share=0.5, least_pages=3).collect()
+    texts = {r.page_id: r.text for r in found}
+    for i, (host, _, lines) in enumerate(pages):
+        own = sites[host] + ([[]] if host == "s0.org" else [])
+        assert texts[i] == " ".join(x for x in lines if sum(x in page for page in own) < 0.5 * len(own))
+    assert texts[len(pages)] == "Line 1." and texts[len(pages) + 1] == ""
+    assert page_text.extract_main_text(spark.createDataFrame([], "page_id long, url string, html string")).isEmpty()
+
+
 def test_copied_articles_are_no_template(spark):
     menu = "<div><span>Home</span> <span>Prices</span></div>"
     copy = f"<body>{menu}<div><h2>Flood</h2><p>The river rose.</div></body>"
