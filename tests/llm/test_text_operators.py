@@ -287,6 +287,13 @@ def test_backoff_scores_match_a_plain_loop(spark):
     assert rows[3].mean_log_score is None
 
 
+def test_backoff_scores_stay_with_their_text(spark):
+    # rows that come from an aggregation can change places between two evaluations
+    texts = {i: prose(i, i % 7 + 1) for i in range(300)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(16).groupBy("doc_id").agg(F.max("text").alias("text"))
+    assert {r.doc_id: r.n_words for r in lm_scores.score_texts(docs).collect()} == {i: len(t.split()) for i, t in texts.items()}
+
+
 def test_backoff_odd_rows(odd, empty):
     assert lm_scores.score_texts(odd).count() == 8
     assert lm_scores.score_texts(empty).count() == 0
