@@ -31,6 +31,7 @@ from hydrolens.plans import service
 from hydrolens.plans.models import classifier_model
 from hydrolens.session import scratch_path
 from hydrolens.sources import event_store, geojson, ingest, posts, zarr
+from hydrolens.sources.pixel_archive import pixel_archive
 from hydrolens.sources.sinks import read_snapshot, write_snapshot
 from hydrolens.sources.tables import Tables
 
@@ -342,6 +343,12 @@ def scene_catalog_ingest(spark, root):
     return ingest.clean_scene_catalogue(_t(spark, root).scenes)
 
 
+def pixel_archive_ingest(spark, root):
+    """Each pixel of a valid catalogued scene once (`sources.pixel_archive.land_pixels` writes them)."""
+    t = _t(spark, root)
+    return pixel_archive(t.pixels, t.scenes)
+
+
 def rain_cube_ingest(spark, root):
     """The rain cube cleaned for landing by year."""
     return ingest.clean_rain_cube(_t(spark, root).rain)
