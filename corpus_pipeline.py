@@ -3,6 +3,9 @@
 Each stage takes (spark, docs, sf_dir), works on all that the one before it kept and returns the
 columns of ``documents``; the last returns subword pieces. ``run`` writes each result to the shared
 folder and starts the next stage from those files, so a lost executor repeats one stage at most.
+
+In every stage null, empty and very long texts, null and repeated ids are rows like any other, an empty
+table gives an empty table, and further columns pass through, whatever their names.
 """
 
 from __future__ import annotations
@@ -15,28 +18,35 @@ from hydrolens.llm.jobs import table, tokenizer_path
 from hydrolens.session import stored
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and all columns as ``own``, so that no name can clash with one of an operator."""
+    return docs.select("doc_id", "text", F.struct("*").alias("own"))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents below the toxic score; the model learns from the labelled ones among them."""
     model = toxicity.train_on_labels(docs, table(spark, sf_dir, "labels"))
-    return toxicity.score_texts(docs, model).where(F.col("score") < toxicity.TOXIC).drop("score")
+    return toxicity.score_texts(_packed(docs), model).where(F.col("score") < toxicity.TOXIC).select("own.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group that shares 80 percent of its five-word shingles."""
+    """One document of each group that shares 80 percent of its five-word shingles.
+
+    Of repeated rows one stays; documents without words or without an id all stay."""
     return near_dedup.drop_near_duplicates(docs)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without passages of 35 or more words that occur elsewhere."""
-    cut = repeats.remove_repeats(docs)
-    return cut.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return repeats.remove_repeats(_packed(docs)).select(*(new.get(c, F.col("own")[c]).alias(c) for c in docs.columns))
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages of benchmark items."""
     row = F.xxhash64(docs["doc_id"], docs["text"])  # ids can be null or shared
-    leaks = decontaminate.find_leaks(docs.select(row.alias("doc_id"), "text"), table(spark, sf_dir, "benchmark"))
-    return docs.join(leaks.select(F.col("doc_id").alias("of")).distinct(), row == F.col("of"), "left_anti")
+    leaks = decontaminate.find_leaks(docs.select(row.alias("doc_id"), "text"), table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
+    return docs.join(leaks, row == leaks["doc_id"], "left_anti")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
