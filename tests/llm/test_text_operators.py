@@ -399,3 +399,23 @@ def test_a_leak_without_id_drops_no_other_document(spark, tmp_path):
     docs = spark.createDataFrame([(None, prose(90, 30)), (None, prose(91, 30)), (2, prose(92, 30)), (3, None)], "doc_id long, text string")
     left = corpus_pipeline.drop_leaks(spark, docs, str(tmp_path)).collect()
     assert {(r.doc_id, r.text) for r in left} == {(None, prose(91, 30)), (2, prose(92, 30)), (3, None)}
+
+
+def test_pipeline_stages_with_odd_rows_and_clashing_columns(spark, tmp_path):
+    # texts and labels made up for the test; "zonk" stands for an insult
+    root = str(tmp_path)
+    spark.createDataFrame([(1, prose(90, 30))], "item_id long, text string").write.parquet(f"{root}/benchmark.parquet")
+    labels = [(i, int(i < 160)) for i in range(100, 220)]
+    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{root}/labels.parquet")
+    rows = [(i, prose(i, 20) + (" you zonker" if toxic else "")) for i, toxic in labels]
+    odd = [(1, None), (2, ""), (3, " \t"), (4, prose(4, 30) * 200), (None, prose(5, 40)), (6, prose(6, 50)), (6, prose(6, 50))]
+    names = ("score", "marks", "of", "own", "row", "n_words", "n_chars")
+    docs = spark.createDataFrame([(i, t, *range(7)) for i, t in rows + odd], "doc_id long, text string, " + ", ".join(f"{c} long" for c in names))
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        left = stage(spark, docs, root)
+        assert left.columns == docs.columns
+        found = left.collect()
+        assert {r.doc_id for r in found} >= {1, 2, 3, 4, None, 6} | set(range(160, 220))
+        assert all((r.score, r.marks, r.of, r.own, r.row, r.n_words) == (0, 1, 2, 3, 4, 5) for r in found)
+        assert name != "toxicity" or sum(r.doc_id in range(100, 160) for r in found) < 10
+        assert stage(spark, docs.limit(0), root).isEmpty()
