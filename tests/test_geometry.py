@@ -93,6 +93,15 @@ def _area(points):
     return abs(s) / 2
 
 
+def test_point_without_coordinates_spoils_no_join(spark, tmp_path):
+    # made up for the test: a Point that lost its coordinates, beside one that has them
+    shapes = [(1, ["basin"], "Point", []), (2, ["basin"], "Point", [[]]), (3, ["basin"], "Point", [[ring((2.5, 3.5))]])]
+    aois(spark, shapes).write.parquet(str(tmp_path / "aois"))
+    rain = spark.sql("SELECT DATE'2020-01-01' AS date, 2 AS ix, 3 AS iy, 4D AS precip")
+    daily = zonal_daily(rain, cell_weights(spark.read.parquet(str(tmp_path / "aois")), UNIT)).collect()
+    assert [(r.aoi_id, r.precip) for r in daily] == [(3, 4.0)]
+
+
 def test_weights_sum_to_polygon_area(spark):
     rng = random.Random(7)
     rows, areas = [], {}
