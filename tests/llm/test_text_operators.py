@@ -419,3 +419,19 @@ def test_pipeline_stages_with_odd_rows_and_clashing_columns(spark, tmp_path):
         assert all((r.score, r.marks, r.of, r.own, r.row, r.n_words) == (0, 1, 2, 3, 4, 5) for r in found)
         assert name != "toxicity" or sum(r.doc_id in range(100, 160) for r in found) < 10
         assert stage(spark, docs.limit(0), root).isEmpty()
+
+
+def test_tile_of_vectors_finds_the_nearest_among_outliers_and_copies(monkeypatch):
+    monkeypatch.setattr(neighbours, "EXACT_PAIRS", 200)
+    some = np.random.default_rng(3)
+    found = some.normal(size=(900, 8))
+    found[::50] *= 1e6
+    found[300:600] = found[:300]
+    ids, asked = np.arange(900), np.arange(0, 900, 45)
+    parts = list(neighbours.nearest_in_tile(asked, found[asked], ids, found, 10))
+    got = [(int(q), float(d), int(i)) for part in parts for q, i, d in zip(*part)]
+    expected = []
+    for q in asked:
+        away = np.sqrt(((found - found[q]) ** 2).sum(axis=1))
+        expected += sorted((int(q), float(d), int(i)) for i, d in zip(ids, away) if i != q)[:10]
+    assert got == expected and len(parts) > 1
