@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hydrolens.operators import aoi as ao
-from hydrolens.operators.grid import cell_weights
+from hydrolens.operators.grid import cell_weights, shared_footprints
 from hydrolens.operators.rain import zonal_daily
 from hydrolens.sources.tables import GridSpec
 
@@ -49,6 +49,17 @@ def test_daily_mean_is_coverage_weighted(spark):
     assert daily[0].precip == pytest.approx(16.666667, abs=1e-6)
 
 
+def test_rain_in_a_small_file_is_not_broadcast(spark, tmp_path):
+    cube = "SELECT DATE'2020-01-01' + CAST(id % 50 AS int) AS date, CAST(id / 50 AS int) AS ix, 0 AS iy, 1D AS precip FROM range(100)"
+    spark.sql(cube).write.parquet(str(tmp_path / "rain"))
+    _, footprints = shared_footprints(cell_weights(aois(spark, [(1, ["basin"], "Polygon", [[box(0.5, 0, 2, 1)]])]), UNIT))
+    daily = zonal_daily(spark.read.parquet(str(tmp_path / "rain")), footprints)
+    plan = daily._jdf.queryExecution().executedPlan().toString()
+    above_the_cube = plan[: plan.index("precip#", plan.index("Join"))]
+    assert "BroadcastExchange" not in above_the_cube and "BroadcastHashJoin" not in above_the_cube
+    assert [r.precip for r in daily.collect()] == [1.0] * 50
+
+
 def test_hole_subtracts_whatever_its_orientation(spark):
     outer = box(0, 0, 2, 2)
     hole_cw = ring((0.5, 0.5), (0.5, 1.5), (1.5, 1.5), (1.5, 0.5), (0.5, 0.5))
