@@ -44,9 +44,10 @@ def drought_probability(
     ``increments`` are daily forecasts by member, without members that are zero throughout. A member's
     month is judged against all members' totals of the same AOI, issue month and lead in the period."""
     month = fc.valid_month(F.col("issue_date"), F.col("step_days"))
-    totals = increments.groupBy(*fc.ISSUE, "member", month.alias("valid_month")).agg(F.sum("tp").alias("tp"))
+    issue = fc.issue_keys(increments)
+    totals = increments.groupBy(*issue, "member", month.alias("valid_month")).agg(F.sum("tp").alias("tp"))
     # months are numbered per issue, whichever members reach them
-    lead = F.dense_rank().over(Window.partitionBy(*fc.ISSUE).orderBy("valid_month"))
+    lead = F.dense_rank().over(Window.partitionBy(*issue).orderBy("valid_month"))
     ranked = totals.withColumn("lead", lead).where((F.col("lead") <= fc.LEADS) & F.col("tp").isNotNull()).withColumn("issue_month", F.month("issue_date"))
     baseline = ranked.where(rn.between_dates("issue_date", start, end)).groupBy("aoi_id", "issue_month", "lead").agg(
         F.avg("tp").alias("mean"), F.stddev_samp("tp").alias("std"))
