@@ -25,7 +25,10 @@ def checked_pixels(pixels: DataFrame, scenes: DataFrame) -> DataFrame:
     values = [nan_to_null(F.col(c)).alias(c) for c in ("lon", "lat", *BANDS)]
     catalogue = checked_scenes(scenes).select("scene_id", "collection", "acquired_date", "problem", F.lit(True).alias("known"))
     reason = F.when(F.col("known").isNull(), "scene not in the catalogue").when(F.col("problem").isNotNull(), F.concat(F.lit("invalid scene: "), "problem"))
-    return pixels.select(*PIXEL, *values).dropDuplicates(PIXEL).join(catalogue, "scene_id", "left").select(
+    # dealt first, so that no task looks for copies in a file that may hold many million pixels, and
+    # joined with a catalogue that every task holds, so that pixels are shuffled once
+    once = pixels.select(*PIXEL, *values).repartition(*PIXEL).dropDuplicates(PIXEL)
+    return once.join(F.broadcast(catalogue), "scene_id", "left").select(
         *PIXEL, "lon", "lat", *BANDS, "collection", "acquired_date", reason.alias("reason"))
 
 
