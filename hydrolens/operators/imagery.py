@@ -27,8 +27,9 @@ BIN_DEG = 0.05
 SQUARE_DEG = 0.1
 WIDE_SQUARES = 32
 
-# Side of the blocks of pixels that are dealt over tasks.
+# Side of the blocks of pixels that are dealt over tasks, and pixels of a task, about.
 BLOCK = 250
+TASK_PIXELS = 1_000_000
 
 SENTINEL2 = "sentinel-s2-l2a-cogs"
 LANDSAT = "landsat-c2l2-sr"
@@ -218,7 +219,11 @@ def pixels_once(pixels: DataFrame, scenes: DataFrame, size: int = BLOCK) -> Data
     wide scene nor a place seen often ends up in one task."""
     block = [F.floor(F.col(c) / size).cast("int").alias(f"tile_{c[1]}") for c in ("px", "py")]
     dealt = pixels.select("scene_id", *block, "px", "py", "lon", "lat", *BANDS).join(
-        F.broadcast(scenes.select("scene_id")), "scene_id", "left_semi").repartition("scene_id", "tile_x", "tile_y")
+        F.broadcast(scenes.select("scene_id")), "scene_id", "left_semi")
+    # many pixels need more tasks than the session's default, or each task would hold more and more
+    tasks = pixels.count() // TASK_PIXELS
+    more = [tasks] if tasks > int(pixels.sparkSession.conf.get("spark.sql.shuffle.partitions")) else []
+    dealt = dealt.repartition(*more, "scene_id", "tile_x", "tile_y")
     return dealt.dropDuplicates(["scene_id", "tile_x", "tile_y", "px", "py"]).join(footprints(scenes), "scene_id")
 
 

@@ -68,3 +68,9 @@ def test_forecast_series_stay_where_the_cells_are(spark):
     assert {(r.aoi_id, r.tp) for r in mean.collect()} == {(1, 1.0), (2, 7.75), (3, 10.0)} and mean.count() == 12
     plan = _plan(mean)
     assert "hashpartitioning(aoi_id, issue_date" not in plan and "hashpartitioning(issue_date" in plan
+
+
+def test_many_pixels_get_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(im, "TASK_PIXELS", 1)
+    spread = im.pixels_once(_pixels(spark, [(1, i, 0, 0.5, 0.5, 0.9, 0.1) for i in range(321)]), _scenes(spark))
+    assert ", 321)" in _plan(spread)
