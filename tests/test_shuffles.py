@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hydrolens.operators import forecast as fc
 from hydrolens.operators import imagery as im
+from hydrolens.operators import patches as pt
 from hydrolens.sources.pixel_archive import pixel_archive
 
 BOX = "minx double, miny double, maxx double, maxy double"
@@ -74,3 +75,15 @@ def test_many_pixels_get_more_tasks(spark, monkeypatch):
     monkeypatch.setattr(im, "TASK_PIXELS", 1)
     spread = im.pixels_once(_pixels(spark, [(1, i, 0, 0.5, 0.5, 0.9, 0.1) for i in range(321)]), _scenes(spark))
     assert ", 321)" in _plan(spread)
+
+
+def test_patches_are_put_together_where_the_scene_is(spark):
+    # an image of 7 x 5 pixels without (3, 1), in patches of 2 x 2; AOI 2 starts in the middle of one
+    scenes = _scenes(spark).where("scene_id < 3")
+    seen = [(s, x, y, x / 10 + 0.05, y / 10 + 0.05, float(x), float(y)) for s in (1, 2) for x in range(7) for y in range(5) if (x, y) != (3, 1)]
+    pixels = _pixels(spark, seen + seen[:9])
+    bounds = spark.createDataFrame([(1, 0.0, 0.0, 1.0, 1.0), (2, 0.3, 0.1, 0.6, 1.0)], f"aoi_id long, {BOX}")
+    patches = pt.image_patches(bounds, scenes, pixels, 2)
+    want = pt.tile_patches(im.clip_pixels(im.match_scenes(bounds, scenes), bounds, pixels, scenes=scenes), 2)
+    assert sorted(map(tuple, patches.collect())) == sorted(map(tuple, want.collect())) and patches.count() == 2 * (4 * 3 + 2 * 2)
+    assert "hashpartitioning(aoi_id" not in _plan(patches)
