@@ -3,13 +3,14 @@
 import random
 from collections import deque
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from hydrolens.functions.indices import is_water
 from hydrolens.operators import imagery as im
 from hydrolens.operators import patches as pt
-from hydrolens.operators.components import water_bodies
+from hydrolens.operators.components import _label_tile, water_bodies
 from hydrolens.plans import imagery_flows as fl
 from hydrolens.plans.models import linear_water_model
 from hydrolens.sources.tables import Tables
@@ -149,6 +150,13 @@ def test_water_bodies_match_brute_force_across_tiles(spark):
     assert [(r.bodies, r.largest) for r in got] == [_bfs_bodies(cells)]
 
 
+def test_tile_of_several_aois_keeps_their_water_apart():
+    # AOI 2 lacks the pixel that joins the two bodies of AOI 1
+    cells = [(1, 0, 0), (1, 1, 0), (1, 2, 0), (2, 0, 0), (2, 2, 0), (2, 2, 1), (2, 0, 2)]
+    tile = pd.DataFrame([(a, 7, x, y) for a, x, y in cells], columns=["aoi_id", "scene_id", "px", "py"])
+    assert _label_tile(tile).groupby("aoi_id")["label"].nunique().to_dict() == {1: 1, 2: 3}
+
+
 def test_water_bodies_on_real_scenes(spark):
     t = Tables(spark, data_dir("sf0.01"))
     optical = im.clean_scenes(t.scenes).filter(F.col("collection").isin(*im.OPTICAL))
