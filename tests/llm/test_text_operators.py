@@ -5,6 +5,7 @@ import math
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -287,6 +288,26 @@ def test_backoff_scores_match_a_plain_loop(spark):
     assert rows[3].mean_log_score is None
 
 
+@pytest.mark.parametrize("common_words", [2**21, 500, 0])
+def test_backoff_counts_are_exact(spark, common_words):
+    """Rare words count as exactly as common ones, whatever a task can hold."""
+    rng = np.random.default_rng(3)
+    texts = [[f"w{k}" for k in (6000 * rng.random(30) ** 2).astype(int)] for _ in range(600)]
+    texts += texts[:50]
+    words, pairs = Counter(w for t in texts for w in t), Counter(p for t in texts for p in zip(["", *t], t))
+    total, want = sum(words.values()), {}
+    for i, t in enumerate(texts):
+        own, own_pairs, score = Counter(t), Counter(zip(["", *t], t)), 0.0
+        for first, second in zip(["", *t], t):
+            n = pairs[first, second] - own_pairs[first, second]
+            base = words[first] - own[first] if first else len(texts) - 1
+            score += np.log(n / base) if n else np.log(0.4 * max(words[second] - own[second], 0.5) / total)
+        want[i] = score
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r.log_score for r in lm_scores.score_texts(docs, common_words=common_words).collect()}
+    assert got == pytest.approx(want, abs=1e-3)
+
+
 def test_backoff_scores_stay_with_their_text(spark):
     # rows that come from an aggregation can change places between two evaluations
     texts = {i: prose(i, i % 7 + 1) for i in range(300)}
